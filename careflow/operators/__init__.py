@@ -4,4 +4,4 @@ Modules are imported upstream first, so the reference SQL of a layer can build o
 reads from.
 """
 
-from careflow.operators import bronze, silver, meld, gold
+from careflow.operators import bronze, silver, meld, gold, model, cohort, measures, security, questions, quality, prediction

@@ -1,0 +1,17 @@
+"""Broadcasting lookup tables only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast when `df` has at most `max_rows` rows, else leave the join to the planner.
+
+    The check runs one bounded count (it stops reading after `max_rows + 1` rows).  Beyond the
+    bound the join stays a shuffle join, which adaptive execution may still turn into a
+    broadcast once it has measured the side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import RunParams
-from careflow.operators import bronze, gold, meld, silver
+from careflow.operators import bronze, gold, meld, model, silver
 from careflow.session import ensure_utc
 from careflow.sources.raw import read_table
 
@@ -78,3 +78,33 @@ class ClinicalTables:
     @cached_property
     def summary_statistics(self) -> DataFrame:
         return gold.summary_statistics(self.daily_summary, self.params.run_ts)
+
+    # Reporting model.
+    @cached_property
+    def patients(self) -> DataFrame:
+        return model.patient_stays(self.raw("admissions"))
+
+    @cached_property
+    def meld_history(self) -> DataFrame:
+        return meld.meld_score_history(self.meld_inputs)
+
+    @cached_property
+    def lab_results(self) -> DataFrame:
+        return model.lab_results(self.bronze_lab, self.raw("itemid_to_variable_map"))
+
+    @cached_property
+    def clinical_indicators(self) -> DataFrame:
+        return model.clinical_indicators(self.bronze_chart, self.bronze_lab)
+
+    @cached_property
+    def risk_assessment(self) -> DataFrame:
+        return model.risk_assessment(self.meld_history, self.params.as_of)
+
+    # Uploaded cohort and question log.
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return self.raw("meld_cohort")
+
+    @cached_property
+    def question_log(self) -> DataFrame:
+        return self.raw("question_log")
