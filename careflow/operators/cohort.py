@@ -138,7 +138,7 @@ def score_histogram(cohort: DataFrame, bins: int = 20) -> DataFrame:
     counts = scores.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spark = cohort.sparkSession
     all_bins = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-                .filter(bounds.isNotNull()))
+                .filter(bounds.getField("lo").isNotNull()))
     return (all_bins.join(counts, "bin", "left")
             .select("bin",
                     (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
