@@ -5,8 +5,8 @@ row per patient and instant, then carry each series forward in time.  The carry-
 two-level scan so that no single task holds a whole patient's history:
 
 1. rows are grouped by (patient, time bucket) and each value is carried forward inside the bucket;
-2. each bucket's last value per series is carried forward across the patient's buckets, a frame
-   of one row per bucket;
+2. each bucket's last value per series (an aggregate over the bucket) is carried forward across
+   the patient's buckets, a frame of one row per bucket;
 3. every row takes its in-bucket value, or else the value carried into its bucket.
 
 A patient with a large share of the lab rows is thus spread over many buckets and tasks.
@@ -33,6 +33,7 @@ def lab_values_by_instant(bronze_lab: DataFrame, items: MeldItems = MeldItems())
     """One row per patient and parsed charttime with the highest value of each MELD item there."""
     ids = items.as_dict()
     rows = bronze_lab.filter(F.col("charttime_parsed").isNotNull()
+                             & F.col("patient_id").isNotNull()
                              & F.col("itemid").isin(*ids.values()))
     return (rows.groupBy("patient_id", F.col("charttime_parsed").alias("charttime"))
             .agg(*[F.max(F.when(F.col("itemid") == item_id, F.col("valuenum"))).alias(name)
@@ -53,8 +54,9 @@ def carry_forward(df: DataFrame, key: str, time_col: str, value_cols: tuple[str,
         "_bucket",
         *[F.last(c, ignorenulls=True).over(in_bucket).alias(f"_local_{c}") for c in value_cols],
     )
-    bucket_last = local.groupBy(key, "_bucket").agg(
-        *[F.max_by(f"_local_{c}", time_col).alias(f"_last_{c}") for c in value_cols])
+    bucket_last = bucketed.groupBy(key, "_bucket").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time_col))).alias(f"_last_{c}")
+          for c in value_cols])
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = bucket_last.select(
         key, "_bucket",
