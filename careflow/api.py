@@ -460,7 +460,7 @@ def daily_refresh(spark, source_dir):
 
 
 def publish_tables(spark, source_dir):
-    lake = _lake(spark, source_dir, "publish_tables")
+    lake = _lake(spark, source_dir, f"publish_tables/{uuid.uuid4().hex}")
     jobs.daily_refresh(spark, source_dir, lake)
     return jobs.publish_tables(spark, lake)
 
