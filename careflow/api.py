@@ -481,3 +481,7 @@ def stream_meld_scores(spark, source_dir):
 # Prediction tile.
 def meld_score_prediction(spark, source_dir):
     return predict_meld_scores(_t(spark, source_dir).meld_history)
+
+
+def lab_abnormal_rates(spark, source_dir):
+    return measures.lab_abnormal_rates(_t(spark, source_dir).lab_results)

@@ -35,6 +35,12 @@ def valid_measurements(events: DataFrame) -> DataFrame:
     return events.filter(is_valid_measurement(F.col("valuenum")))
 
 
+def lineage_stamp(df: DataFrame, data_type: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Add data_type and etl_timestamp (the run instant, or the current time when none is given)."""
+    stamp = timestamp_literal(run_ts) if run_ts is not None else F.current_timestamp()
+    return df.withColumns({"data_type": F.lit(data_type), "etl_timestamp": stamp})
+
+
 def _bronze(events: DataFrame, raw_columns: tuple[str, ...], data_type: str,
             quality: Column, run_ts: dt.datetime) -> DataFrame:
     charttime_parsed = parse_event_time(F.col("charttime"))

@@ -68,14 +68,25 @@ def carry_forward(df: DataFrame, key: str, time_col: str, value_cols: tuple[str,
 
 
 def meld_inputs_asof(bronze_lab: DataFrame, items: MeldItems = MeldItems(),
-                     bucket: str = "day") -> DataFrame:
+                     bucket: str = "day", max_age: dt.timedelta | None = None) -> DataFrame:
     """At each bilirubin, INR or creatinine instant, each patient's latest value of all four inputs.
 
-    Rows need bilirubin, INR and creatinine; sodium may be null.  Values are never aged out.
+    Rows need bilirubin, INR and creatinine; sodium may be null.  With `max_age` a carried value
+    older than that at the row's instant counts as missing; by default values never age out.
     """
     by_instant = lab_values_by_instant(bronze_lab, items).withColumn(
         "_scored_here", F.coalesce(*[F.col(c) for c in SCORED_INPUTS]).isNotNull())
-    carried = carry_forward(by_instant, "patient_id", "charttime", ALL_INPUTS, bucket)
+    if max_age is None:
+        carried = carry_forward(by_instant, "patient_id", "charttime", ALL_INPUTS, bucket)
+    else:
+        timed = by_instant.withColumns({
+            c: F.when(F.col(c).isNotNull(), F.struct(F.col("charttime").alias("t"), F.col(c).alias("v")))
+            for c in ALL_INPUTS})
+        carried = carry_forward(timed, "patient_id", "charttime", ALL_INPUTS, bucket)
+        limit_us = int(max_age.total_seconds() * 1_000_000)
+        age = {c: F.unix_micros("charttime") - F.unix_micros(F.col(f"{c}.t")) for c in ALL_INPUTS}
+        carried = carried.withColumns({
+            c: F.when(age[c] <= limit_us, F.col(f"{c}.v")) for c in ALL_INPUTS})
     complete = F.col("_scored_here")
     for c in SCORED_INPUTS:
         complete = complete & F.col(c).isNotNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,15 +38,23 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written layers: `careflow.lake.root`, else under `spark.checkpoint.dir`."""
+    """The shared folder for written layers: `careflow.lake.root`, else under `spark.checkpoint.dir`.
+
+    A local-mode session with neither setting gets a fresh temporary folder, remembered in
+    `careflow.lake.root`; a cluster session without a shared folder is an error.
+    """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or careflow.lake.root) on the session")
-    return ckpt.rstrip("/") + "/careflow"
+    if ckpt:
+        return ckpt.rstrip("/") + "/careflow"
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(LAKE_ROOT_CONF, local)
+        return local
+    raise RuntimeError(
+        "no shared folder: set spark.checkpoint.dir (or careflow.lake.root) on the session")
 
 
 def source_tag(source_dir: str) -> str:

@@ -52,3 +52,21 @@ def test_asof_inputs_rules(spark):
     df = spark.createDataFrame(rows, "patient_id string, itemid long, valuenum double, charttime_parsed timestamp")
     got = sorted(tuple(r) for r in meld_inputs_asof(df).collect())
     assert got == [("P1", t(4), 2.0, 1.1, 0.9, 140.0)]
+
+
+def test_asof_max_age_drops_stale_values(spark):
+    def t(hour):
+        return dt.datetime(2025, 3, 1, 0) + dt.timedelta(hours=hour)
+
+    # Made-up lab rows: bilirubin measured once, INR and creatinine later; the ages decide.
+    rows = [
+        ("P1", 810001, 2.0, t(0)),
+        ("P1", 810002, 1.1, t(1)), ("P1", 810003, 0.9, t(1)),
+        ("P1", 810002, 1.3, t(30)), ("P1", 810003, 1.0, t(30)),
+    ]
+    df = spark.createDataFrame(rows, "patient_id string, itemid long, valuenum double, charttime_parsed timestamp")
+    unbounded = sorted(tuple(r) for r in meld_inputs_asof(df).collect())
+    assert unbounded == [("P1", t(1), 2.0, 1.1, 0.9, None), ("P1", t(30), 2.0, 1.3, 1.0, None)]
+    bounded = sorted(tuple(r) for r in meld_inputs_asof(df, max_age=dt.timedelta(hours=24)).collect())
+    assert bounded == [("P1", t(1), 2.0, 1.1, 0.9, None)]
+    assert sorted(tuple(r) for r in meld_inputs_asof(df, max_age=dt.timedelta(hours=48)).collect()) == unbounded

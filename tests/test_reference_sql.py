@@ -80,6 +80,7 @@ CASES = {
     "question_intent_regex": questions.QUESTION_INTENT_REGEX_SQL,
     "question_intent_keyword": questions.QUESTION_INTENT_KEYWORD_SQL,
     "recent_questions": questions.RECENT_QUESTIONS_SQL,
+    "lab_abnormal_rates": measures.LAB_ABNORMAL_RATES_SQL,
 }
 
 
