@@ -30,19 +30,39 @@ def latest_versions(spark: SparkSession, path: str, keys: Sequence[str],
     return latest.select(*keys, "_v.*").select(*columns)
 
 
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def run_to_completion(stream: DataFrame, sink_path: str, checkpoint_path: str,
-                      output_mode: str = "update", name: str | None = None) -> None:
+                      output_mode: str = "update", name: str | None = None,
+                      state_store: str | None = "rocksdb") -> None:
     """Process everything available now, keeping progress and state in `checkpoint_path`.
 
-    A rerun with the same checkpoint resumes after the last committed batch.
+    A rerun with the same checkpoint resumes after the last committed batch.  `state_store`
+    picks the state store of a new query: RocksDB keeps large aggregation state on local disk
+    rather than on the heap.  The session setting is restored once the query has started, as
+    the query keeps its own copy of the settings.
     """
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(output_mode)
               .foreachBatch(epoch_writer(sink_path))
               .option("checkpointLocation", checkpoint_path)
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    if state_store is not None:
+        spark.conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
+    try:
+        query = writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -70,3 +70,18 @@ def test_meld_stream_equals_gold(spark, small_dir, split_source, scratch):
 
 def test_registered_streams_run(spark, small_dir):
     assert api.stream_meld_scores(spark, small_dir).count() == api.gold_meld_scores(spark, small_dir).count()
+
+
+def test_many_micro_batches_equal_batch(spark, small_dir, split_source, scratch):
+    src, later = split_source
+    folder = f"{scratch}/stream_many"
+    os.makedirs(folder, exist_ok=True)
+    for f in os.listdir(src):
+        shutil.copy(f"{src}/{f}", f"{folder}/{f}")
+    for f in os.listdir(later):
+        shutil.copy(f"{later}/{f}", f"{folder}/{f}")
+    work = f"{scratch}/many_work"
+    out = run_patient_monitoring(spark, folder, work, max_files_per_trigger=1)
+    epochs = [d for d in os.listdir(f"{work}/sink") if d.startswith("epoch=")]
+    assert len(epochs) >= 2
+    assert _same(out, _batch_monitoring(spark, small_dir))
