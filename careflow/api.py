@@ -441,25 +441,28 @@ def question_intent_keyword(spark, source_dir):
 
 
 def measure_values(t: ClinicalTables) -> DataFrame:
-    """Current value of each measure a question can be routed to, one row per measure."""
+    """Current value of each measure a question can be routed to, one row per measure.
+
+    One aggregate over the score rows gives four values; the patient count enters as a scalar
+    subquery.  The result has five rows by construction, so joining it by broadcast is safe.
+    """
     h = t.meld_history
-    trailing = measures.meld_trailing_average(h, t.params.as_of).filter(
-        (F.col("anchor") == "as_of") & (F.col("days") == 30))
-    parts = [
-        measures.avg_meld_score(h).select(F.lit("mean_score").alias("measure"),
-                                          F.col("avg_meld_score").alias("value")),
-        measures.total_patients(t.patients).select(F.lit("patient_rows").alias("measure"),
-                                                   F.col("n_patients").cast("double").alias("value")),
-        measures.risk_category_counts(h).select(F.lit("score_rows").alias("measure"),
-                                                F.col("total_rows").cast("double").alias("value")),
-        measures.risk_category_counts(h).select(F.lit("high_rows").alias("measure"),
-                                                F.col("high_risk_rows").cast("double").alias("value")),
-        trailing.select(F.lit("trailing_30").alias("measure"), F.col("avg_meld_score").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    d = F.to_date("charttime")
+    as_of = F.lit(t.params.as_of)
+    in_30 = d.between(F.date_sub(as_of, 29), as_of)
+    n_patients = measures.total_patients(t.patients).scalar()
+
+    def value(measure, column):
+        return F.struct(F.lit(measure).alias("measure"), column.cast("double").alias("value"))
+
+    values = F.array(
+        value("mean_score", F.avg("meld_score")),
+        value("patient_rows", n_patients),
+        value("score_rows", F.count(F.lit(1))),
+        value("high_rows", F.count_if(F.col("risk_category") == "High")),
+        value("trailing_30", F.avg(F.when(in_30, F.col("meld_score")))),
+    )
+    return h.agg(values.alias("_v")).select(F.inline("_v"))
 
 
 def question_measures(spark, source_dir):

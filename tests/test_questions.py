@@ -139,3 +139,17 @@ def test_histogram_single_value(spark):
     assert sum(r.n for r in hist) == 2
     empty = spark.createDataFrame([(None,)], "meld_score double")
     assert cohort_ops.score_histogram(empty).count() == 0
+
+
+def test_measure_values_equal_the_measures(spark, small_dir):
+    from careflow import api
+    from careflow.operators import measures
+    t = api._t(spark, small_dir)
+    got = {r.measure: r.value for r in api.measure_values(t).collect()}
+    h = t.meld_history
+    counts = measures.risk_category_counts(h).first()
+    trailing = {(r.anchor, r.days): r.avg_meld_score for r in measures.meld_trailing_average(h).collect()}
+    assert math.isclose(got["mean_score"], measures.avg_meld_score(h).first()[0])
+    assert got["patient_rows"] == measures.total_patients(t.patients).first()[0]
+    assert got["score_rows"] == counts.total_rows and got["high_rows"] == counts.high_risk_rows
+    assert math.isclose(got["trailing_30"], trailing[("as_of", 30)])
