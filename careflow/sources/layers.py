@@ -16,7 +16,8 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at `path`.  CSV output is headed."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False)
     writer.save(path)
 
 
@@ -25,7 +26,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """Read a layer table back, with a fixed schema when one is given."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -8,6 +8,17 @@ from pyspark.sql import types as T
 from careflow import schemas
 
 
+# Headed CSV with text kept exactly as stored: no trimming, quotes doubled inside quoted fields.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "mode": "PERMISSIVE",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read raw table `name` from `source_dir` (a `<name>.<fmt>` file or folder) with its schema."""
@@ -15,7 +26,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        return reader.options(**CSV_READ_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
 
 

@@ -116,3 +116,37 @@ def test_daily_refresh_restart(spark, small_dir, scratch, monkeypatch):
     assert resumed == clean and len(clean) == 21
     gates = jobs.stored_quality_gates(spark, stopped)
     assert gates.count() == 6 and gates.filter(F.col("ratio").isNull()).count() == 0
+
+
+def test_csv_inputs_round_trip(spark, small_dir, scratch):
+    from careflow.operators.bronze import bronze_chartevents
+    from careflow.sources.raw import read_raw_csv, read_table
+    from careflow import schemas
+    from tests.frames import normalise_rows
+
+    src = f"{scratch}/csv_source"
+    for name in ("chartevents", "labevents", "itemid_to_variable_map"):
+        (read_table(spark, small_dir, name).write.mode("overwrite")
+         .options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                  ignoreTrailingWhiteSpace=False).csv(f"{src}/{name}.csv"))
+    from_csv = read_table(spark, src, "chartevents", "csv")
+    assert from_csv.schema == schemas.CHARTEVENTS
+    assert normalise_rows(bronze_chartevents(from_csv).collect()) == normalise_rows(
+        bronze_chartevents(read_table(spark, small_dir, "chartevents")).collect())
+    inferred = read_raw_csv(spark, f"{src}/itemid_to_variable_map.csv")
+    assert inferred.count() == 16 and "normal_range" in inferred.columns
+    lake = f"{scratch}/csv_lake"
+    counts = _counts(jobs.bronze_etl(spark, src, lake, fmt="csv"))
+    assert counts == _counts(jobs.bronze_etl(spark, small_dir, f"{scratch}/parquet_lake"))
+
+
+def test_export_keeps_text_exact(spark, lake):
+    jobs.gold_export(spark, lake).collect()
+    stored = read_layer(spark, layer_path(lake, "gold", "gold_clinical_decision_support"))
+    back = spark.read.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(
+        f"{lake}/export/gold_clinical_decision_support")
+    def names(df):
+        return sorted(r[0] for r in df.select("item_name").distinct().collect() if r[0])
+
+    assert names(back) == names(stored)
