@@ -85,3 +85,47 @@ def test_many_micro_batches_equal_batch(spark, small_dir, split_source, scratch)
     epochs = [d for d in os.listdir(f"{work}/sink") if d.startswith("epoch=")]
     assert len(epochs) >= 2
     assert _same(out, _batch_monitoring(spark, small_dir))
+
+
+@pytest.fixture(scope="module")
+def hashed_source(spark, small_dir, scratch):
+    """Event files split by row hash, so both halves hold rows of the same hourly windows."""
+    first, second = f"{scratch}/hash_first", f"{scratch}/hash_second"
+    os.makedirs(first)
+    os.makedirs(second)
+    for t in ("chartevents", "labevents"):
+        df = spark.read.parquet(f"{small_dir}/{t}.parquet")
+        h = F.pmod(F.xxhash64(*df.columns), F.lit(2))
+        for part, folder in ((1, first), (0, second)):
+            tmp = f"{scratch}/hash_{t}_{part}"
+            df.filter(h == part).coalesce(1).write.mode("overwrite").parquet(tmp)
+            f = [x for x in os.listdir(tmp) if x.endswith(".parquet")][0]
+            shutil.copy(f"{tmp}/{f}", f"{folder}/{t}_{part}.parquet")
+    return first, second
+
+
+def test_late_rows_update_their_windows(spark, small_dir, hashed_source, scratch):
+    first, second = hashed_source
+    folder, work = f"{scratch}/hash_stream", f"{scratch}/hash_work"
+    os.makedirs(folder)
+    for f in os.listdir(first):
+        shutil.copy(f"{first}/{f}", f"{folder}/{f}")
+    partial = run_patient_monitoring(spark, folder, work)
+    assert not _same(partial, _batch_monitoring(spark, small_dir))
+    for f in os.listdir(second):
+        shutil.copy(f"{second}/{f}", f"{folder}/{f}")
+    assert _same(run_patient_monitoring(spark, folder, work), _batch_monitoring(spark, small_dir))
+
+
+def test_meld_stream_resumes_from_checkpoint(spark, small_dir, hashed_source, scratch):
+    first, second = hashed_source
+    folder, work = f"{scratch}/hash_meld", f"{scratch}/hash_meld_work"
+    os.makedirs(folder)
+    for f in os.listdir(first):
+        shutil.copy(f"{first}/{f}", f"{folder}/{f}")
+    run_meld_scores(spark, folder, work).count()
+    for f in os.listdir(second):
+        shutil.copy(f"{second}/{f}", f"{folder}/{f}")
+    cols = ["patient_id", "bilirubin", "inr", "creatinine", "meld_score", "risk_category"]
+    assert _same(run_meld_scores(spark, folder, work).select(*cols),
+                 api.gold_meld_scores(spark, small_dir).select(*cols))
