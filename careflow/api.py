@@ -493,6 +493,11 @@ def _lake(spark, source_dir, job):
     return work_dir(spark, source_dir, job)
 
 
+def _run_id(spark) -> str:
+    """One run folder per Spark application: a repeated call resumes that run, a new one starts clean."""
+    return spark.conf.get("spark.app.id", None) or uuid.uuid4().hex
+
+
 def bronze_etl(spark, source_dir):
     """Run the bronze job; rows of each written bronze table."""
     return jobs.bronze_etl(spark, source_dir, _lake(spark, source_dir, "bronze_etl"))
@@ -538,17 +543,17 @@ def semantic_model_refresh(spark, source_dir):
 
 
 def daily_refresh(spark, source_dir):
-    """Run the whole nightly sequence in a fresh folder; rows per written table.
+    """Run the whole nightly sequence in this application's run folder; rows per written table.
 
-    A stopped run is finished by calling `careflow.plans.jobs.daily_refresh` again on its folder.
+    Calling it again in the same application finishes a stopped run or returns the finished one.
     """
-    lake = _lake(spark, source_dir, f"daily_refresh/{uuid.uuid4().hex}")
+    lake = _lake(spark, source_dir, f"daily_refresh/{_run_id(spark)}")
     return jobs.daily_refresh(spark, source_dir, lake)
 
 
 def publish_tables(spark, source_dir):
-    """Run the daily job in a fresh folder and register every table by name."""
-    lake = _lake(spark, source_dir, f"publish_tables/{uuid.uuid4().hex}")
+    """Run the daily job in this application's run folder and register every table by name."""
+    lake = _lake(spark, source_dir, f"publish_tables/{_run_id(spark)}")
     jobs.daily_refresh(spark, source_dir, lake)
     return jobs.publish_tables(spark, lake)
 
@@ -557,14 +562,14 @@ def publish_tables(spark, source_dir):
 def stream_patient_monitoring(spark, source_dir):
     """Stream the event files into hourly windows; latest version of each."""
     ensure_utc(spark)
-    work = work_dir(spark, source_dir, f"stream_patient_monitoring/{uuid.uuid4().hex}")
+    work = work_dir(spark, source_dir, f"stream_patient_monitoring/{_run_id(spark)}")
     return run_patient_monitoring(spark, source_dir, work)
 
 
 def stream_meld_scores(spark, source_dir):
     """Stream the lab files into current scores; one row per scored patient."""
     ensure_utc(spark)
-    work = work_dir(spark, source_dir, f"stream_meld_scores/{uuid.uuid4().hex}")
+    work = work_dir(spark, source_dir, f"stream_meld_scores/{_run_id(spark)}")
     return run_meld_scores(spark, source_dir, work)
 
 
