@@ -453,22 +453,22 @@ def score_risk_points(gold_meld: DataFrame) -> DataFrame:
 
 
 def lab_abnormal_rates(labs: DataFrame) -> DataFrame:
-    """Per lab concept and result date: results, results with a range verdict, abnormal ones, rate.
+    """Per lab concept and result date: results, results with a range check, abnormal ones, rate.
 
-    The rate is abnormal results over results that have a verdict (mapped, with a numeric range);
+    The rate is abnormal results over checked results (mapped, with a numeric range);
     it is null when none has one.
     """
     return (labs.groupBy("concept_name", F.to_date("charttime").alias("date"))
             .agg(F.count(F.lit(1)).alias("n_results"),
-                 F.count("is_abnormal").alias("n_judged"),
+                 F.count("is_abnormal").alias("n_checked"),
                  F.count_if(F.col("is_abnormal")).alias("n_abnormal"))
             .withColumn("abnormal_rate",
-                        F.try_divide(F.col("n_abnormal").cast("double"), F.col("n_judged").cast("double"))))
+                        F.try_divide(F.col("n_abnormal").cast("double"), F.col("n_checked").cast("double"))))
 
 
 LAB_ABNORMAL_RATES_SQL = sqltext.statement("""
 SELECT concept_name, CAST(charttime AS DATE) AS date, CAST(count(*) AS BIGINT) AS n_results,
-  CAST(count(is_abnormal) AS BIGINT) AS n_judged,
+  CAST(count(is_abnormal) AS BIGINT) AS n_checked,
   CAST(count(*) FILTER (WHERE is_abnormal) AS BIGINT) AS n_abnormal,
   CASE WHEN count(is_abnormal) > 0 THEN (count(*) FILTER (WHERE is_abnormal)) / count(is_abnormal) END
     AS abnormal_rate
