@@ -473,3 +473,10 @@ SELECT concept_name, CAST(charttime AS DATE) AS date, CAST(count(*) AS BIGINT) A
   CASE WHEN count(is_abnormal) > 0 THEN (count(*) FILTER (WHERE is_abnormal)) / count(is_abnormal) END
     AS abnormal_rate
 FROM lab_results GROUP BY ALL""", "lab_results")
+
+MELD_MONTH_OVER_MONTH_SQL = sqltext.statement("""
+SELECT CASE WHEN last_month IS NULL OR last_month = 0 THEN 0.0
+            ELSE (this_month - last_month) / last_month END AS mom_change
+FROM (SELECT avg(meld_score) FILTER (WHERE date_trunc('month', charttime) = DATE '2025-04-01') AS this_month,
+        avg(meld_score) FILTER (WHERE date_trunc('month', charttime) = DATE '2025-03-01') AS last_month
+      FROM meld_history)""", "meld_history")

@@ -137,3 +137,16 @@ SELECT '{t}' AS source, rule, ratio, threshold, coalesce(ratio >= threshold, fal
       AND itemid IN (SELECT itemid FROM itemid_to_variable_map))) / count(*) END FROM {t})
 """
 QUALITY_GATES_SQL = _GATE.format(t="chartevents") + " UNION ALL " + _GATE.format(t="labevents")
+
+_PROFILED = (("bronze_chartevent", "bronze_chart", 20), ("bronze_labevent", "bronze_lab", 19),
+             ("silver_combined_measurements", "combined", 14), ("silver_patient_summary", "patient_summary", 10),
+             ("silver_daily_summary", "daily_summary", 8), ("gold_meld_scores", "gold_meld", 10),
+             ("gold_risk_stratification", "stratification", 21), ("gold_patient_profiles", "profiles", 24),
+             ("gold_clinical_decision_support", "decision_support", 21),
+             ("gold_summary_statistics", "summary_statistics", 6))
+LAYER_PROFILE_SQL = sqltext.statement("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, CAST({n} AS BIGINT) AS n_columns, "
+    + ("CAST(NULL AS BIGINT)" if cte in ("daily_summary", "summary_statistics")
+       else "CAST(count(DISTINCT patient_id) + max(CASE WHEN patient_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)")
+    + f" AS n_patients FROM {cte}" for name, cte, n in _PROFILED),
+    *[cte for _, cte, _ in _PROFILED])

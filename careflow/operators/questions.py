@@ -180,3 +180,50 @@ FROM (SELECT question_id, coalesce(lower(question), '') AS q FROM question_log)
 """)
 QUESTION_INTENT_REGEX_SQL = sqltext.statement("SELECT question_id, intent FROM question_intents",
                                               "question_intents")
+
+QUESTION_MEASURES_SQL = sqltext.statement("""
+WITH routed AS (
+  SELECT question_id, CASE
+    WHEN contains(lower(question), 'average') THEN 'mean_score'
+    WHEN contains(lower(question), 'count') AND contains(lower(question), 'patient') THEN 'patient_rows'
+    WHEN contains(lower(question), 'count') THEN 'score_rows'
+    WHEN contains(lower(question), 'high risk') THEN 'high_rows'
+    WHEN contains(lower(question), 'trend') THEN 'trailing_30'
+    ELSE 'score_rows' END AS measure
+  FROM question_log),
+vals AS (
+  SELECT 'mean_score' AS measure, avg(meld_score) AS value FROM meld_history
+  UNION ALL SELECT 'patient_rows', CAST(count(*) AS DOUBLE) FROM patients
+  UNION ALL SELECT 'score_rows', CAST(count(*) AS DOUBLE) FROM meld_history
+  UNION ALL SELECT 'high_rows', CAST(count(*) FILTER (WHERE risk_category = 'High') AS DOUBLE) FROM meld_history
+  UNION ALL SELECT 'trailing_30', avg(meld_score) FILTER (
+    WHERE CAST(charttime AS DATE) BETWEEN DATE '2025-04-01' AND DATE '2025-04-30') FROM meld_history)
+SELECT question_id, measure, value FROM routed JOIN vals USING (measure)""", "meld_history", "patients")
+
+ANSWER_QUESTIONS_SQL = sqltext.statement("""
+WITH s AS (SELECT count(*) AS n, avg(meld_score) AS a, median(meld_score) AS m, stddev_samp(meld_score) AS sd,
+             min(meld_score) AS lo, max(meld_score) AS hi, count(*) FILTER (WHERE meld_score >= 25) AS h
+           FROM meld_cohort),
+d AS (SELECT score_date, avg(meld_score) AS v FROM meld_cohort
+      WHERE score_date IS NOT NULL AND meld_score IS NOT NULL GROUP BY 1),
+t AS (SELECT CASE WHEN count(*) < 2 THEN 'Stable'
+                  WHEN arg_max(v, score_date) - arg_min(v, score_date) > 0 THEN 'Increasing'
+                  ELSE 'Decreasing' END AS word,
+             CASE WHEN count(*) < 2 THEN 0.0 ELSE arg_max(v, score_date) - arg_min(v, score_date) END AS ch FROM d),
+b AS (SELECT string_agg(risk_category || ': ' || n || ' (' || printf('%.1f', 100.0 * n / (SELECT n FROM s)) || '%)',
+                        chr(10) ORDER BY n DESC, risk_category) AS lines
+      FROM (SELECT risk_category, count(*) AS n FROM cohort WHERE risk_category IS NOT NULL GROUP BY 1)),
+answers AS (
+  SELECT 'average_score' AS intent, 'metric' AS chart_kind, printf('Average MELD Score: %.2f', a) AS answer FROM s
+  UNION ALL SELECT 'high_risk_patients', 'metric',
+    printf('High Risk Patients: %d out of %d (%.1f%%)', h, n, 100.0 * h / n) FROM s
+  UNION ALL SELECT 'score_distribution', 'histogram', printf('Score Range: %.1f - %.1f, Median: %.1f', lo, hi, m) FROM s
+  UNION ALL SELECT 'risk_breakdown', 'pie_chart', 'Risk Category Breakdown:' || chr(10) || coalesce(lines, '') FROM b
+  UNION ALL SELECT 'statistics', 'table', 'MELD Score Statistics:' || chr(10) || '• Total Patients: ' || n || chr(10)
+    || printf('• Average Score: %.2f', a) || chr(10) || printf('• Median Score: %.2f', m) || chr(10)
+    || printf('• Standard Deviation: %.2f', sd) || chr(10) || printf('• Score Range: %.1f - %.1f', lo, hi) FROM s
+  UNION ALL SELECT 'trend_analysis', 'line_chart', printf('Score Trend: %s (Change: %+.2f)', word, ch) FROM t
+  UNION ALL SELECT 'general', 'info',
+    printf('Dataset contains %d patients with MELD scores ranging from %.1f to %.1f', n, lo, hi) FROM s)
+SELECT q.question_id, q.intent, a.chart_kind, a.answer
+FROM question_intents q JOIN answers a USING (intent)""", "question_intents", "cohort")

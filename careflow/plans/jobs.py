@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow import schemas
+from careflow import schemas, sqltext
 from careflow.config import RunParams
 from careflow.operators import bronze, gold, meld, model, quality, silver
 from careflow.session import ensure_utc
@@ -236,3 +236,67 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake: str,
 def stored_quality_gates(spark: SparkSession, lake: str, params: RunParams = RunParams()) -> DataFrame:
     """The quality gate rows kept with a daily run."""
     return read_layer(spark, f"{lake.rstrip('/')}/_runs/{_run_key(params)}/quality_gates")
+
+
+# Reference SQL (DuckDB) of what the jobs report: the row counts of the tables they write.
+def _count_rows(pairs: tuple[tuple[str, str], ...], extra: str = "") -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT {extra}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {cte}"
+        for name, cte in pairs)
+
+
+_BRONZE_SQL_PAIRS = (("bronze_chartevent", "bronze_chart"), ("bronze_labevent", "bronze_lab"),
+                     ("bronze_itemid_mapping", "itemid_to_variable_map"))
+_SILVER_SQL_PAIRS = (("silver_combined_measurements", "combined"), ("silver_patient_summary", "patient_summary"),
+                     ("silver_daily_summary", "daily_summary"))
+_GOLD_SQL_PAIRS = (("gold_meld_scores", "gold_meld"), ("gold_risk_stratification", "stratification"),
+                   ("gold_patient_profiles", "profiles"), ("gold_clinical_decision_support", "decision_support"),
+                   ("gold_summary_statistics", "summary_statistics"))
+_MODEL_SQL_PAIRS = (("patients", "patients"), ("meld_scores", "meld_history"), ("lab_results", "lab_results"),
+                    ("clinical_indicators", "clinical_indicators"), ("risk_assessment", "risk_assessment"))
+_ALL_CTES = ("bronze_chart", "bronze_lab", "combined", "patient_summary", "daily_summary", "gold_meld",
+             "stratification", "profiles", "decision_support", "summary_statistics", "patients",
+             "meld_history", "lab_results", "clinical_indicators", "risk_assessment")
+
+BRONZE_ETL_SQL = sqltext.statement(_count_rows(_BRONZE_SQL_PAIRS), "bronze_chart", "bronze_lab")
+SILVER_ETL_SQL = sqltext.statement(_count_rows(_SILVER_SQL_PAIRS), "combined", "patient_summary", "daily_summary")
+GOLD_ETL_SQL = sqltext.statement(_count_rows(_GOLD_SQL_PAIRS), "gold_meld", "stratification", "profiles",
+                                 "decision_support", "summary_statistics")
+SEMANTIC_MODEL_REFRESH_SQL = sqltext.statement("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST(count(DISTINCT subject_id) AS BIGINT) AS n_subjects FROM {cte}"
+    for name, cte in _MODEL_SQL_PAIRS), *_ALL_CTES)
+DAILY_REFRESH_SQL = sqltext.statement("\nUNION ALL ".join([
+    _count_rows(_BRONZE_SQL_PAIRS, "'bronze' AS layer, "), _count_rows(_SILVER_SQL_PAIRS, "'silver' AS layer, "),
+    _count_rows(_GOLD_SQL_PAIRS, "'gold' AS layer, "), _count_rows(_GOLD_SQL_PAIRS, "'export' AS layer, "),
+    _count_rows(_MODEL_SQL_PAIRS, "'model' AS layer, ")]), *_ALL_CTES)
+PUBLISH_TABLES_SQL = sqltext.statement("\nUNION ALL ".join(
+    f"SELECT '{ns}' AS namespace, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {cte}"
+    for ns, pairs in (("bronze", _BRONZE_SQL_PAIRS), ("silver", _SILVER_SQL_PAIRS), ("gold", _GOLD_SQL_PAIRS),
+                      ("model", _MODEL_SQL_PAIRS))
+    for name, cte in pairs
+    for table in [name if ns == "model" else name.split("_", 1)[1]]), *_ALL_CTES)
+
+# Header lines of the exported gold tables, the columns in order.
+EXPORT_HEADERS = {
+    "gold_meld_scores": "patient_id,meld_score,bilirubin,inr,creatinine,sodium,risk_category,risk_score,"
+                        "score_date,etl_timestamp",
+    "gold_risk_stratification": "patient_id,unique_measurements,total_measurements,avg_quality_score,"
+                                "first_measurement_date,last_measurement_date,measurement_days,"
+                                "measurement_frequency,patient_risk_score,meld_score,bilirubin,inr,"
+                                "creatinine,sodium,risk_category,risk_score,score_date,overall_risk_score,"
+                                "risk_tier,monitoring_frequency,etl_timestamp",
+    "gold_summary_statistics": "date,unique_measurements,total_patients,avg_value,std_value,etl_timestamp",
+    "gold_clinical_decision_support": "patient_id,itemid,item_name,date,hour,avg_value,max_value,min_value,"
+                                      "measurement_count,avg_quality_score,data_type,risk_level,trend,"
+                                      "etl_timestamp,meld_score,risk_category,risk_score,score_date,"
+                                      "alert_level,recommended_action,priority_score",
+}
+EXPORT_HEADERS["gold_patient_profiles"] = (EXPORT_HEADERS["gold_risk_stratification"]
+                                           + ",age_group,care_complexity,stability_score")
+GOLD_EXPORT_SQL = sqltext.statement("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, '{EXPORT_HEADERS[name]}' AS header "
+    f"FROM {cte}" for name, cte in _GOLD_SQL_PAIRS), *_ALL_CTES[:10])
+LAYER_MANIFEST_SQL = sqltext.statement("\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) + 1 AS BIGINT) AS n_lines, '{EXPORT_HEADERS[name]}' AS header "
+    f"FROM {cte}" for name, cte in _GOLD_SQL_PAIRS), *_ALL_CTES[:10])

@@ -33,9 +33,12 @@ def _order(names: tuple[str, ...]) -> list[str]:
 
 
 def statement(select: str, *needs: str) -> str:
-    """`WITH <needs and their dependencies> <select>`."""
+    """`WITH <needs and their dependencies> <select>`; a select with its own WITH list is merged."""
     order = _order(needs)
+    body = select.strip()
     if not order:
-        return select.strip()
+        return body
     ctes = ",\n".join(f"{n} AS (\n{CTES[n][0].strip()}\n)" for n in order)
-    return f"WITH {ctes}\n{select.strip()}"
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow import schemas
+from careflow import schemas, sqltext
 from careflow.config import DEFAULT_RUN_TS, MeldItems
 from careflow.functions import meld as meld_fn
 from careflow.functions import rules
@@ -51,3 +51,23 @@ def run_meld_scores(spark: SparkSession, source_dir: str, work: str,
     latest = latest_versions(spark, f"{work}/sink", ("patient_id",), SCORE_COLUMNS)
     return latest.filter(F.col("bilirubin").isNotNull() & F.col("inr").isNotNull()
                          & F.col("creatinine").isNotNull())
+
+
+# Reference SQL (DuckDB): each patient's latest value per item (ties: higher value), then the score.
+STREAM_MELD_SCORES_SQL = sqltext.statement("""
+SELECT patient_id, b AS bilirubin, i AS inr, c AS creatinine, s AS sodium,
+  greatest(bt, it, ct) AS last_charttime, 3.78 * b + 11.2 * i + 9.57 * c + 6.43 AS meld_score,
+  CASE WHEN 3.78 * b + 11.2 * i + 9.57 * c + 6.43 <= 10 THEN 'Low'
+       WHEN 3.78 * b + 11.2 * i + 9.57 * c + 6.43 <= 20 THEN 'Medium' ELSE 'High' END AS risk_category
+FROM (
+  SELECT patient_id,
+    max(valuenum) FILTER (WHERE itemid = 810001) AS b, max(charttime_parsed) FILTER (WHERE itemid = 810001) AS bt,
+    max(valuenum) FILTER (WHERE itemid = 810002) AS i, max(charttime_parsed) FILTER (WHERE itemid = 810002) AS it,
+    max(valuenum) FILTER (WHERE itemid = 810003) AS c, max(charttime_parsed) FILTER (WHERE itemid = 810003) AS ct,
+    max(valuenum) FILTER (WHERE itemid = 810004) AS s
+  FROM (SELECT * FROM bronze_lab
+        WHERE charttime_parsed IS NOT NULL AND itemid IN (810001, 810002, 810003, 810004)
+        QUALIFY row_number() OVER (PARTITION BY patient_id, itemid
+                                   ORDER BY charttime_parsed DESC, valuenum DESC) = 1)
+  GROUP BY patient_id)
+WHERE b IS NOT NULL AND i IS NOT NULL AND c IS NOT NULL""", "bronze_lab")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow import schemas
+from careflow import schemas, sqltext
 from careflow.config import DEFAULT_RUN_TS
 from careflow.functions import rules
 from careflow.operators import bronze
@@ -77,3 +77,12 @@ def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
     stream = patient_monitoring(chart, lab, lateness)
     run_to_completion(stream, f"{work}/sink", f"{work}/checkpoint", "update")
     return latest_versions(spark, f"{work}/sink", MONITOR_KEYS, MONITOR_COLUMNS)
+
+
+# Reference SQL (DuckDB): after all input, the windows equal the dated hourly decision rows.
+STREAM_PATIENT_MONITORING_SQL = sqltext.statement("""
+SELECT data_type, patient_id, itemid, item_name,
+  CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS window_start,
+  avg_value, max_value, min_value, measurement_count, avg_quality_score, risk_level, trend,
+  alert_level, recommended_action, priority_score
+FROM decision_support WHERE date IS NOT NULL""", "decision_support")

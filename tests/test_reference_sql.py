@@ -8,6 +8,8 @@ import pytest
 from careflow import api
 from careflow.operators import (bronze, cohort, gold, measures, meld, model, quality, questions,
                                 security, silver)
+from careflow.plans import jobs
+from careflow.streaming import meld_stream, monitoring
 from tests.frames import diff, duck_connection
 
 CASES = {
@@ -81,6 +83,20 @@ CASES = {
     "question_intent_keyword": questions.QUESTION_INTENT_KEYWORD_SQL,
     "recent_questions": questions.RECENT_QUESTIONS_SQL,
     "lab_abnormal_rates": measures.LAB_ABNORMAL_RATES_SQL,
+    "bronze_etl": jobs.BRONZE_ETL_SQL,
+    "silver_etl": jobs.SILVER_ETL_SQL,
+    "gold_etl": jobs.GOLD_ETL_SQL,
+    "gold_export": jobs.GOLD_EXPORT_SQL,
+    "layer_manifest": jobs.LAYER_MANIFEST_SQL,
+    "semantic_model_refresh": jobs.SEMANTIC_MODEL_REFRESH_SQL,
+    "daily_refresh": jobs.DAILY_REFRESH_SQL,
+    "publish_tables": jobs.PUBLISH_TABLES_SQL,
+    "stream_patient_monitoring": monitoring.STREAM_PATIENT_MONITORING_SQL,
+    "stream_meld_scores": meld_stream.STREAM_MELD_SCORES_SQL,
+    "meld_month_over_month": measures.MELD_MONTH_OVER_MONTH_SQL,
+    "layer_profile": quality.LAYER_PROFILE_SQL,
+    "question_measures": questions.QUESTION_MEASURES_SQL,
+    "answer_questions": questions.ANSWER_QUESTIONS_SQL,
 }
 
 
