@@ -17,7 +17,7 @@ from careflow.functions import meld as meld_fn
 from careflow.functions import rules
 from careflow.operators import bronze
 from careflow.streaming.monitoring import event_stream
-from careflow.streaming.sink import latest_versions, run_to_completion
+from careflow.streaming.sink import latest_versions, run_to_completion, start_stream
 
 SCORE_COLUMNS = ("patient_id", "bilirubin", "inr", "creatinine", "sodium", "last_charttime",
                  "meld_score", "risk_category")
@@ -42,15 +42,29 @@ def current_meld_scores(lab_stream: DataFrame, items: MeldItems = MeldItems()) -
         score.alias("meld_score"), category.alias("risk_category"))
 
 
+def start_meld_scores(spark: SparkSession, source_dir: str, work: str,
+                      processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+    """Start the score stream as a continuously running query; read it with `score_state(work)`."""
+    lab = event_stream(spark, source_dir, "labevents*.parquet", schemas.LABEVENTS,
+                       max_files_per_trigger)
+    return start_stream(current_meld_scores(lab), f"{work}/sink", f"{work}/checkpoint", "update",
+                        processing_time=processing_time)
+
+
+def score_state(spark: SparkSession, work: str) -> DataFrame:
+    """Current score of every fully scored patient written so far by a score stream using `work`."""
+    latest = latest_versions(spark, f"{work}/sink", ("patient_id",), SCORE_COLUMNS)
+    return latest.filter(F.col("bilirubin").isNotNull() & F.col("inr").isNotNull()
+                         & F.col("creatinine").isNotNull())
+
+
 def run_meld_scores(spark: SparkSession, source_dir: str, work: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the score stream over the lab files available now; one row per fully scored patient."""
     lab = event_stream(spark, source_dir, "labevents*.parquet", schemas.LABEVENTS,
                        max_files_per_trigger)
     run_to_completion(current_meld_scores(lab), f"{work}/sink", f"{work}/checkpoint", "update")
-    latest = latest_versions(spark, f"{work}/sink", ("patient_id",), SCORE_COLUMNS)
-    return latest.filter(F.col("bilirubin").isNotNull() & F.col("inr").isNotNull()
-                         & F.col("creatinine").isNotNull())
+    return score_state(spark, work)
 
 
 # Reference SQL (DuckDB): each patient's latest value per item (ties: higher value), then the score.

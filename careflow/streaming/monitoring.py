@@ -18,7 +18,7 @@ from careflow import schemas, sqltext
 from careflow.config import DEFAULT_RUN_TS
 from careflow.functions import rules
 from careflow.operators import bronze
-from careflow.streaming.sink import latest_versions, run_to_completion
+from careflow.streaming.sink import latest_versions, run_to_completion, start_stream
 
 MONITOR_KEYS = ("data_type", "patient_id", "itemid", "item_name", "window_start")
 MONITOR_COLUMNS = MONITOR_KEYS + ("avg_value", "max_value", "min_value", "measurement_count",
@@ -62,6 +62,24 @@ def patient_monitoring(chart_stream: DataFrame, lab_stream: DataFrame,
         action.alias("recommended_action"), priority.alias("priority_score"))
 
 
+def start_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
+                             processing_time: str = "1 minute",
+                             lateness: str = DEFAULT_LATENESS,
+                             max_files_per_trigger: int | None = None):
+    """Start the monitor as a continuously running query; read it with `monitoring_state(work)`."""
+    chart = event_stream(spark, source_dir, "chartevents*.parquet", schemas.CHARTEVENTS,
+                         max_files_per_trigger)
+    lab = event_stream(spark, source_dir, "labevents*.parquet", schemas.LABEVENTS,
+                       max_files_per_trigger)
+    return start_stream(patient_monitoring(chart, lab, lateness), f"{work}/sink",
+                        f"{work}/checkpoint", "update", processing_time=processing_time)
+
+
+def monitoring_state(spark: SparkSession, work: str) -> DataFrame:
+    """The latest version of every window written so far by a monitor using `work`."""
+    return latest_versions(spark, f"{work}/sink", MONITOR_KEYS, MONITOR_COLUMNS)
+
+
 def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
                            lateness: str = DEFAULT_LATENESS,
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +94,7 @@ def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
                        max_files_per_trigger)
     stream = patient_monitoring(chart, lab, lateness)
     run_to_completion(stream, f"{work}/sink", f"{work}/checkpoint", "update")
-    return latest_versions(spark, f"{work}/sink", MONITOR_KEYS, MONITOR_COLUMNS)
+    return monitoring_state(spark, work)
 
 
 # Reference SQL (DuckDB): after all input, the windows equal the dated hourly decision rows.

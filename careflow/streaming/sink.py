@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -36,12 +37,14 @@ STATE_STORES = {
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def run_to_completion(stream: DataFrame, sink_path: str, checkpoint_path: str,
-                      output_mode: str = "update", name: str | None = None,
-                      state_store: str | None = "rocksdb") -> None:
-    """Process everything available now, keeping progress and state in `checkpoint_path`.
+def start_stream(stream: DataFrame, sink_path: str, checkpoint_path: str,
+                 output_mode: str = "update", name: str | None = None,
+                 state_store: str | None = "rocksdb",
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start writing `stream` into the epoch sink; returns the running query.
 
-    A rerun with the same checkpoint resumes after the last committed batch.  `state_store`
+    With `processing_time` (such as "1 minute") the query keeps running and picks up new files on
+    each trigger; without it, it processes everything available now and stops.  `state_store`
     picks the state store of a new query: RocksDB keeps large aggregation state on local disk
     rather than on the heap.  The session setting is restored once the query has started, as
     the query keeps its own copy of the settings.
@@ -49,20 +52,31 @@ def run_to_completion(stream: DataFrame, sink_path: str, checkpoint_path: str,
     spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(output_mode)
               .foreachBatch(epoch_writer(sink_path))
-              .option("checkpointLocation", checkpoint_path)
-              .trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint_path))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
     previous = spark.conf.get(STATE_STORE_CONF, None)
     if state_store is not None:
         spark.conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
     try:
-        query = writer.start()
+        return writer.start()
     finally:
         if previous is None:
             spark.conf.unset(STATE_STORE_CONF)
         else:
             spark.conf.set(STATE_STORE_CONF, previous)
+
+
+def run_to_completion(stream: DataFrame, sink_path: str, checkpoint_path: str,
+                      output_mode: str = "update", name: str | None = None,
+                      state_store: str | None = "rocksdb") -> None:
+    """Process everything available now, keeping progress and state in `checkpoint_path`.
+
+    A rerun with the same checkpoint resumes after the last committed batch.
+    """
+    query = start_stream(stream, sink_path, checkpoint_path, output_mode, name, state_store)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

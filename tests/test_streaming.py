@@ -129,3 +129,22 @@ def test_meld_stream_resumes_from_checkpoint(spark, small_dir, hashed_source, sc
     cols = ["patient_id", "bilirubin", "inr", "creatinine", "meld_score", "risk_category"]
     assert _same(run_meld_scores(spark, folder, work).select(*cols),
                  api.gold_meld_scores(spark, small_dir).select(*cols))
+
+
+def test_continuous_score_stream(spark, small_dir, hashed_source, scratch):
+    from careflow.streaming.meld_stream import score_state, start_meld_scores
+    first, second = hashed_source
+    folder, work = f"{scratch}/live_meld", f"{scratch}/live_meld_work"
+    os.makedirs(folder)
+    for f in os.listdir(first):
+        shutil.copy(f"{first}/{f}", f"{folder}/{f}")
+    query = start_meld_scores(spark, folder, work, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        for f in os.listdir(second):
+            shutil.copy(f"{second}/{f}", f"{folder}/{f}")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    cols = ["patient_id", "bilirubin", "inr", "creatinine", "meld_score", "risk_category"]
+    assert _same(score_state(spark, work).select(*cols), api.gold_meld_scores(spark, small_dir).select(*cols))
