@@ -36,6 +36,10 @@ def test_carry_forward_matches_brute_force(spark):
     for bucket in ("day", "hour", "month"):
         got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), bucket).collect())
         assert got == _brute(rows)
+    # A tiny threshold splits the hot key's busy months into minute buckets.
+    for heavy, fine in ((3, "minute"), (20, "hour"), (None, "minute")):
+        got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), "month", fine, heavy).collect())
+        assert got == _brute(rows)
 
 
 def test_asof_inputs_rules(spark):
