@@ -552,8 +552,8 @@ def daily_refresh(spark, source_dir):
 
 
 def publish_tables(spark, source_dir):
-    """Run the daily job in this application's run folder and register every table by name."""
-    lake = _lake(spark, source_dir, f"publish_tables/{_run_id(spark)}")
+    """Register every table of this application's daily run by name (running the day first if needed)."""
+    lake = _lake(spark, source_dir, f"daily_refresh/{_run_id(spark)}")
     jobs.daily_refresh(spark, source_dir, lake)
     return jobs.publish_tables(spark, lake)
 
