@@ -70,7 +70,7 @@ def bronze_labevents(labevents: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
     return _bronze(labevents, LAB_RAW_COLUMNS, "lab", quality, run_ts)
 
 
-# Reference SQL (DuckDB) of the bronze tables.
+# Equivalent SQL (DuckDB) of the bronze tables.
 _DUCK_TIME = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
               "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
 

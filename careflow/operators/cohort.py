@@ -165,7 +165,7 @@ def approx_score_quantiles(cohort: DataFrame, quantiles: tuple[float, ...] = QUA
     return q.filter(F.col("s").isNotNull()).select(F.inline(pairs))
 
 
-# Reference SQL (DuckDB) of the cohort figures.
+# Equivalent SQL (DuckDB) of the cohort figures.
 _BANDED = """
 SELECT *, CASE WHEN meld_score IS NULL THEN NULL WHEN meld_score >= 25 THEN 'High Risk'
                WHEN meld_score >= 15 THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_category

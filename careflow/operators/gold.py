@@ -93,7 +93,7 @@ def preview_rows(df: DataFrame, order_by: str = "patient_id", n: int = 10) -> Da
     return df.orderBy(F.col(order_by).asc()).limit(n)
 
 
-# Reference SQL (DuckDB) of the gold tables.
+# Equivalent SQL (DuckDB) of the gold tables.
 sqltext.define("stratification", """
 SELECT s.patient_id, unique_measurements, total_measurements, avg_quality_score,
   first_measurement_date, last_measurement_date, measurement_days, measurement_frequency,

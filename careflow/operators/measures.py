@@ -322,7 +322,7 @@ def highest_risk_patients(scores: DataFrame, k: int = 10) -> DataFrame:
                       "charttime", "risk_category")
 
 
-# Reference SQL (DuckDB) of the measures, over the model tables of `model.py`.
+# Equivalent SQL (DuckDB) of the measures, over the model tables of `model.py`.
 TOTAL_PATIENTS_SQL = sqltext.statement(
     "SELECT CAST(count(*) AS BIGINT) AS n_patients FROM patients", "patients")
 AVG_MELD_SCORE_SQL = sqltext.statement("""

@@ -143,7 +143,7 @@ def meld_score_history(inputs: DataFrame, bounds: MeldBounds = MeldBounds()) ->
     )
 
 
-# Reference SQL (DuckDB): carry-forward with one window per patient, then the two score forms.
+# Equivalent SQL (DuckDB): carry-forward with one window per patient, then the two score forms.
 sqltext.define("meld_inputs", """
 SELECT patient_id, charttime, bilirubin, inr, creatinine, sodium FROM (
   SELECT patient_id, charttime, here,

@@ -113,7 +113,7 @@ def risk_assessment(scores: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     )
 
 
-# Reference SQL (DuckDB) of the reporting-model tables.
+# Equivalent SQL (DuckDB) of the reporting-model tables.
 sqltext.define("patients", """
 SELECT subject_id, hadm_id, hospital_id, admission_date, discharge_date, age, gender, len AS icu_length_days,
   CASE WHEN len IS NULL THEN NULL WHEN len <= 3 THEN 'Mild' WHEN len <= 7 THEN 'Moderate' ELSE 'Severe' END

@@ -100,7 +100,7 @@ def distinct_patients(bronze_chart: DataFrame, bronze_lab: DataFrame) -> DataFra
     return bronze_chart.select("patient_id").unionByName(bronze_lab.select("patient_id")).distinct()
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 BRONZE_QUALITY_REPORT_SQL = sqltext.statement("""
 SELECT data_type, data_quality_score, CAST(count(*) AS BIGINT) AS n
 FROM (SELECT data_type, data_quality_score FROM bronze_chart

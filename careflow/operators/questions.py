@@ -149,7 +149,7 @@ def recent_questions(log: DataFrame, k: int = 5, salt_buckets: int = 16) -> Data
         "question", "success")
 
 
-# Reference SQL (DuckDB) of the question routers and history.
+# Equivalent SQL (DuckDB) of the question routers and history.
 RECENT_QUESTIONS_SQL = """
 SELECT session_id, CAST(rank_no AS INTEGER) AS rank_no, question_id, asked_at, question, success FROM (
   SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY asked_at DESC, question_id) AS rank_no

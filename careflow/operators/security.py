@@ -103,7 +103,7 @@ def secured_risk_counts(users: DataFrame, question_log: DataFrame, scores: DataF
                     shown("critical").alias("critical_risk_rows"), shown("total").alias("total_rows"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 sqltext.define("known_users", """
 SELECT DISTINCT user_name FROM (SELECT user_name FROM users UNION ALL SELECT user_name FROM question_log)
 """)

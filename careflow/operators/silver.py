@@ -98,7 +98,7 @@ def daily_summary(combined: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
             .withColumn("etl_timestamp", timestamp_literal(run_ts)))
 
 
-# Reference SQL (DuckDB) of the silver tables.
+# Equivalent SQL (DuckDB) of the silver tables.
 _HOURLY_SQL_PART = """
 SELECT patient_id, itemid, item_name, measurement_date AS date, measurement_hour AS hour,
   avg(valuenum) AS avg_value, max(valuenum) AS max_value, min(valuenum) AS min_value,

@@ -238,7 +238,7 @@ def stored_quality_gates(spark: SparkSession, lake: str, params: RunParams = Run
     return read_layer(spark, f"{lake.rstrip('/')}/_runs/{_run_key(params)}/quality_gates")
 
 
-# Reference SQL (DuckDB) of what the jobs report: the row counts of the tables they write.
+# Equivalent SQL (DuckDB) of what the jobs report: the row counts of the tables they write.
 def _count_rows(pairs: tuple[tuple[str, str], ...], extra: str = "") -> str:
     return "\nUNION ALL ".join(
         f"SELECT {extra}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {cte}"

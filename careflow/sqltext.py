@@ -1,4 +1,4 @@
-"""Assembling reference SQL texts (DuckDB dialect) from named common table expressions.
+"""Assembling equivalent SQL texts (DuckDB dialect) from named common table expressions.
 
 Each query module states the SQL of what its operators compute, as an independent statement of
 the same result over the raw tables registered as views under their own names.  Tests run these

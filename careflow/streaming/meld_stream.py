@@ -67,7 +67,7 @@ def run_meld_scores(spark: SparkSession, source_dir: str, work: str,
     return score_state(spark, work)
 
 
-# Reference SQL (DuckDB): each patient's latest value per item (ties: higher value), then the score.
+# Equivalent SQL (DuckDB): each patient's latest value per item (ties: higher value), then the score.
 STREAM_MELD_SCORES_SQL = sqltext.statement("""
 SELECT patient_id, b AS bilirubin, i AS inr, c AS creatinine, s AS sodium,
   greatest(bt, it, ct) AS last_charttime, 3.78 * b + 11.2 * i + 9.57 * c + 6.43 AS meld_score,

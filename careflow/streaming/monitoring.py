@@ -97,7 +97,7 @@ def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
     return monitoring_state(spark, work)
 
 
-# Reference SQL (DuckDB): after all input, the windows equal the dated hourly decision rows.
+# Equivalent SQL (DuckDB): after all input, the windows equal the dated hourly decision rows.
 STREAM_PATIENT_MONITORING_SQL = sqltext.statement("""
 SELECT data_type, patient_id, itemid, item_name,
   CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS window_start,

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as multisets of rows."""
+"""Comparing a Spark result with a equivalent result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -62,22 +62,22 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"equivalent SQL lacks columns {missing}"
     idx = [names.index(c) for c in columns]
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> list[str]:
-    """Differences between a Spark frame and a reference SQL result, empty when they agree."""
+    """Differences between a Spark frame and a equivalent SQL result, empty when they agree."""
     cols = spark_df.columns
     left = normalise_rows(spark_rows(spark_df))
     right = normalise_rows(duck_rows(con, sql, cols))
     problems = []
     if len(left) != len(right):
-        problems.append(f"row counts differ: spark {len(left)} vs reference {len(right)}")
+        problems.append(f"row counts differ: spark {len(left)} vs SQL {len(right)}")
     for a, b in zip(left, right):
         if not close(a, b):
-            problems.append(f"spark {a}\n  reference {b}")
+            problems.append(f"spark {a}\n  SQL   {b}")
             if len(problems) >= limit:
                 break
     return problems

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions."""
+"""Queries without equivalent SQL, checked against plain-Python versions."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Each query against its independently written reference SQL, run in DuckDB on the same files.
+"""Each query against its independently written equivalent SQL, run in DuckDB on the same files.
 
 Runs on the smallest scale and on the odd copy (nulls, repeated rows, repeated keys).
 """
@@ -107,7 +107,7 @@ def source(request, small_dir, odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, source, name):
+def test_matches_equivalent_sql(spark, source, name):
     d, con = source
     df = getattr(api, name)(spark, d)
     problems = diff(df, con, CASES[name])
