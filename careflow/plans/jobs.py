@@ -190,27 +190,34 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake: str,
     """Bronze, silver, gold, export and model refresh in order, restartable after a stop.
 
     After each step succeeds a one-row marker is written under the run's ledger folder; a rerun
-    with the same parameters skips finished steps and redoes the interrupted one from its stored
-    inputs.  Every step overwrites whole tables, so a redone step never duplicates rows.  The
+    with the same parameters skips steps whose marker and output tables are both present and
+    redoes the rest from their stored inputs.  Every step overwrites whole tables, so a redone step never duplicates rows.  The
     quality gates of the raw inputs are stored with the run; a failed gate does not stop it.
     """
     ensure_utc(spark)
     ledger = f"{lake.rstrip('/')}/_runs/{_run_key(params)}"
+    export_dir = f"{lake.rstrip('/')}/export"
     steps = [
-        ("quality_gates", lambda: write_layer(
+        ("quality_gates", [f"{ledger}/quality_gates"], lambda: write_layer(
             quality.quality_gates({"chartevents": read_table(spark, source_dir, "chartevents", fmt),
                                    "labevents": read_table(spark, source_dir, "labevents", fmt)},
                                   read_table(spark, source_dir, "itemid_to_variable_map", fmt)),
             f"{ledger}/quality_gates")),
-        ("bronze", lambda: bronze_etl(spark, source_dir, lake, params, fmt)),
-        ("silver", lambda: silver_etl(spark, lake, params)),
-        ("gold", lambda: gold_etl(spark, lake, params)),
-        ("export", lambda: gold_export(spark, lake)),
-        ("model", lambda: semantic_model_refresh(spark, source_dir, lake, params, fmt)),
+        ("bronze", [layer_path(lake, "bronze", n) for n in BRONZE_TABLES],
+         lambda: bronze_etl(spark, source_dir, lake, params, fmt)),
+        ("silver", [layer_path(lake, "silver", n) for n in SILVER_TABLES],
+         lambda: silver_etl(spark, lake, params)),
+        ("gold", [layer_path(lake, "gold", n) for n in GOLD_TABLES],
+         lambda: gold_etl(spark, lake, params)),
+        ("export", [], lambda: gold_export(spark, lake)),
+        ("model", [layer_path(lake, "model", n) for n in MODEL_TABLES],
+         lambda: semantic_model_refresh(spark, source_dir, lake, params, fmt)),
     ]
-    for name, run in steps:
+    for name, outputs, run in steps:
         marker = f"{ledger}/_done/{name}"
-        if exists(spark, marker):
+        stored = all(exists(spark, p) for p in outputs) and (
+            name != "export" or all(exists(spark, f"{export_dir}/{n}", "text") for n in GOLD_TABLES))
+        if exists(spark, marker) and stored:
             continue
         run()
         write_layer(spark.range(1).select(F.lit(name).alias("step")), marker)

@@ -150,3 +150,13 @@ def test_export_keeps_text_exact(spark, lake):
         return sorted(r[0] for r in df.select("item_name").distinct().collect() if r[0])
 
     assert names(back) == names(stored)
+
+
+def test_daily_refresh_redoes_a_step_whose_output_is_gone(spark, small_dir, scratch):
+    lake = f"{scratch}/redo"
+    first = {(r.layer, r.table_name): r.n_rows for r in jobs.daily_refresh(spark, small_dir, lake).collect()}
+    # Simulate a lost gold table: its folder is renamed aside (it stays on disk, under another name).
+    path = layer_path(lake, "gold", "gold_meld_scores")
+    os.rename(path, path + "_aside")
+    again = {(r.layer, r.table_name): r.n_rows for r in jobs.daily_refresh(spark, small_dir, lake).collect()}
+    assert again == first
