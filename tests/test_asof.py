@@ -74,3 +74,23 @@ def test_asof_max_age_drops_stale_values(spark):
     bounded = sorted(tuple(r) for r in meld_inputs_asof(df, max_age=dt.timedelta(hours=24)).collect())
     assert bounded == [("P1", t(1), 2.0, 1.1, 0.9, None)]
     assert sorted(tuple(r) for r in meld_inputs_asof(df, max_age=dt.timedelta(hours=48)).collect()) == unbounded
+
+
+def test_carry_forward_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from(["p", "q", "r"]), st.integers(0, 60 * 24 * 40),
+                    st.one_of(st.none(), st.floats(0.1, 9.0)), st.one_of(st.none(), st.floats(0.1, 9.0)))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])),
+           st.sampled_from(["day", "hour", "month"]), st.sampled_from([None, 1, 5]))
+    def check(raw, bucket, heavy):
+        base = dt.datetime(2025, 1, 1)
+        rows = [(k, base + dt.timedelta(minutes=m), a, b) for k, m, a, b in raw]
+        df = spark.createDataFrame(rows, "k string, t timestamp, a double, b double")
+        got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), bucket, "minute", heavy).collect())
+        assert got == _brute(rows)
+
+    check()
