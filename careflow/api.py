@@ -23,7 +23,7 @@ from careflow.plans import jobs
 from careflow.session import ensure_utc, work_dir
 from careflow.sources.text import layer_manifest as read_manifest
 from careflow.streaming.meld_stream import run_meld_scores
-from careflow.streaming.monitoring import run_patient_monitoring
+from careflow.streaming.monitoring import run_alert_monitoring, run_patient_monitoring
 from careflow.tables import ClinicalTables
 
 MARCH_2025 = (dt.date(2025, 3, 1), dt.date(2025, 3, 31))
@@ -582,3 +582,10 @@ def meld_score_prediction(spark, source_dir):
 def lab_abnormal_rates(spark, source_dir):
     """Abnormal lab results per concept and date, with the rate."""
     return measures.lab_abnormal_rates(_t(spark, source_dir).lab_results)
+
+
+def stream_alerts(spark, source_dir):
+    """Stream the event files into hourly windows; the windows whose latest version raises an alert."""
+    ensure_utc(spark)
+    work = work_dir(spark, source_dir, f"stream_alerts/{_run_id(spark)}")
+    return run_alert_monitoring(spark, source_dir, work)

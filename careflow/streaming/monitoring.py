@@ -97,6 +97,17 @@ def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
     return monitoring_state(spark, work)
 
 
+def run_alert_monitoring(spark: SparkSession, source_dir: str, work: str,
+                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The live alert list: windows whose latest version raises an alert (not Normal).
+
+    Filtering the latest versions, not the stream, lets a window whose late rows calm it down
+    leave the list.
+    """
+    return run_patient_monitoring(spark, source_dir, work, lateness).filter(
+        F.col("alert_level") != "Normal")
+
+
 # Equivalent SQL (DuckDB): after all input, the windows equal the dated hourly decision rows.
 STREAM_PATIENT_MONITORING_SQL = sqltext.statement("""
 SELECT data_type, patient_id, itemid, item_name,
@@ -104,3 +115,9 @@ SELECT data_type, patient_id, itemid, item_name,
   avg_value, max_value, min_value, measurement_count, avg_quality_score, risk_level, trend,
   alert_level, recommended_action, priority_score
 FROM decision_support WHERE date IS NOT NULL""", "decision_support")
+STREAM_ALERTS_SQL = sqltext.statement("""
+SELECT data_type, patient_id, itemid, item_name,
+  CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS window_start,
+  avg_value, max_value, min_value, measurement_count, avg_quality_score, risk_level, trend,
+  alert_level, recommended_action, priority_score
+FROM decision_support WHERE date IS NOT NULL AND alert_level <> 'Normal'""", "decision_support")

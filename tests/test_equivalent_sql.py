@@ -97,6 +97,7 @@ CASES = {
     "layer_profile": quality.LAYER_PROFILE_SQL,
     "question_measures": questions.QUESTION_MEASURES_SQL,
     "answer_questions": questions.ANSWER_QUESTIONS_SQL,
+    "stream_alerts": monitoring.STREAM_ALERTS_SQL,
 }
 
 

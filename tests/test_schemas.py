@@ -266,7 +266,8 @@ SCHEMAS = {
 
 # Jobs and streams run whole chains of writes; their few columns are fixed by the equivalent SQL tests.
 SLOW = {"bronze_etl", "silver_etl", "gold_etl", "gold_export", "layer_manifest", "semantic_model_refresh",
-        "daily_refresh", "publish_tables", "stream_patient_monitoring", "stream_meld_scores"}
+        "daily_refresh", "publish_tables", "stream_patient_monitoring", "stream_meld_scores",
+        "stream_alerts"}
 
 
 @pytest.mark.parametrize("name", sorted(set(SCHEMAS) - SLOW))
