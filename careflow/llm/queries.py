@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careflow.llm import exact_dedup, line_quality
+from careflow.llm import bpe, exact_dedup, line_quality, mixing, similar_texts
 from careflow.llm.storage import documents
 
 
@@ -16,3 +17,25 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which row of each group stays."""
     return exact_dedup.exact_duplicates(documents(spark, source_dir))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    taken = mixing.take_documents(documents(spark, source_dir))
+    return taken.select("doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that these decode to."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    ids = bpe.encode(docs, "text").withColumnRenamed("text", "ids")
+    text = bpe.decode(ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids"), "ids")
+    return text.select("doc_id", "n_tokens", "ids_sha256", F.sha2("ids", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80 % of their five-word shingles."""
+    return similar_texts.similar_documents(documents(spark, source_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careflow.session import shared_root
 
@@ -20,6 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lookup(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers a row: broadcast if it has at most `rows` rows, else joined as planned."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The document table of a source folder."""
     return spark.read.parquet(f"{source_dir}/documents.parquet")
