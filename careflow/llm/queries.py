@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.llm import bpe, exact_dedup, line_quality, mixing, similar_texts
+from careflow.llm import personal_data as personal_data_rules
 from careflow.llm.storage import documents
 
 
@@ -39,3 +40,15 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The groups of documents that share at least 80 % of their five-word shingles."""
     return similar_texts.similar_documents(documents(spark, source_dir))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    base = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.concat_ws(",", F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    return personal_data_rules.personal_data(documents(spark, source_dir)).select(
+        "doc_id", *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in base),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
