@@ -18,6 +18,7 @@ CHUNK_BYTES = 1 << 20  # text handled at once; one longer text is a chunk of its
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -100,12 +101,13 @@ class Words:
     first: np.ndarray  # one longer than the rows: row r has words first[r]:first[r + 1]
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
+def words(column: pa.Array, lower: bool = False, marks: bool = True) -> Words:
+    """The words of each value; `lower` turns A-Z small, and without `marks` ASCII punctuation parts words."""
     data, at = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~(_SPACE if marks else _MARK)[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]  # a word ends where its text does

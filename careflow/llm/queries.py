@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import bpe, exact_dedup, line_quality, mixing, similar_texts
+from careflow.llm import bpe, chat_repair, domain_loss, exact_dedup, line_quality, mixing, similar_texts, toxicity
 from careflow.llm import personal_data as personal_data_rules
-from careflow.llm.storage import documents
+from careflow.llm.storage import documents, lookup
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,3 +52,26 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
                     for kind in base),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model of two thirds of the labelled ones."""
+    docs = documents(spark, source_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
+    scores = toxicity.score(docs, toxicity.train(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def domain_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much closer each document is to those labelled as good than to the whole corpus."""
+    good = (spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1")
+            .select(F.col("doc_id").alias("_good")).distinct())
+    docs = documents(spark, source_dir)
+    marked = docs.join(lookup(good), docs.doc_id == F.col("_good"), "left")
+    return domain_loss.loss_differences(marked, F.col("_good").isNotNull())
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every turn with a legal role, rendered for chat training."""
+    return chat_repair.repaired_turns(spark.read.parquet(f"{source_dir}/conversations.parquet"))
