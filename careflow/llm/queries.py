@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import bpe, chat_repair, domain_loss, exact_dedup, line_quality, mixing, similar_texts, toxicity
+from careflow.llm import bpe, chat_repair, domain_loss, exact_dedup, line_quality, mixing, repeated_text, similar_texts, toxicity
 from careflow.llm import personal_data as personal_data_rules
 from careflow.llm.storage import documents, lookup
 
@@ -75,3 +75,11 @@ def domain_losses(spark: SparkSession, source_dir: str) -> DataFrame:
 def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every turn with a legal role, rendered for chat training."""
     return chat_repair.repaired_turns(spark.read.parquet(f"{source_dir}/conversations.parquet"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text of at least 100 bytes, and a digest of the rest."""
+    rows = repeated_text.without_repeats(documents(spark, source_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
