@@ -6,8 +6,11 @@ Positions are suffixes in buckets that are refined until the strings in each are
    Neighbouring strings mostly share it, so a bucket's members are runs of strings.
 2. Buckets that hold one position of the whole corpus are settled. Runs that are equal as a whole are too:
    all but the earliest repeat it.
-3. Runs that share a q-gram but differ are refined string by string: positions are sorted by their bucket and by
-   the bucket of a later offset, the new buckets serve the next round, and the depth doubles until it is reached.
+3. Runs that share a q-gram but differ are cut into short blocks. A block's bucket is that of the bytes all its
+   strings have in common, and blocks are settled like runs.
+4. What is left, mostly the edges of repeated passages, is refined string by string: positions are sorted by their
+   bucket and by the bucket of a later offset, the new buckets serve the next round, and the depth doubles
+   until it is reached.
 """
 
 from __future__ import annotations
@@ -24,19 +27,22 @@ from careflow.llm import arrays
 from careflow.llm.storage import lookup, stored
 
 GRAM = 32
+BLOCK = 8  # strings
 _HASHES = arrays.RollingHash(21), arrays.RollingHash(22)
 _PLACE_BITS = 28
 _POSITION = ["doc", "tie", "start"]
+_PIECE = ["gram", "h1", "h2", *_POSITION, "n", "lead"]  # a run or block of n strings; lead: from its start to the q-gram
+_PIECE_SCHEMA = "gram long, h1 long, h2 long, doc long, tie int, start int, n int, lead int"
 
 
 def _runs(column: pa.Array, length: int):
-    """Runs of strings that share their least q-gram: row, first and last start, the q-gram's hash and
+    """Runs of strings that share their least q-gram: row, first and last start, the q-gram's place and hash, and
     the prefix sums for others."""
     data, at = arrays.text_bytes(column)
     sums = [h.sums(data) for h in _HASHES]
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, np.zeros(0, np.uint64), sums, at
+        return none, none, none, none, np.zeros(0, np.uint64), sums, at
     places = np.arange(len(data) - GRAM + 1)
     grams = arrays.RollingHash.between(sums[0], places, places + GRAM)
     least = (grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | places.astype(np.uint64)
@@ -55,7 +61,7 @@ def _runs(column: pa.Array, length: int):
     new[1:] = (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(rows)) - 1
-    return rows[first], starts[first], starts[last], grams[chosen[first]], sums, at
+    return rows[first], starts[first], starts[last], chosen[first], grams[chosen[first]], sums, at
 
 
 def _fingerprints(sums, start: np.ndarray, end: np.ndarray) -> list[pa.Array]:
@@ -84,23 +90,49 @@ def string_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return buckets[starts]
 
 
+def _run_texts(chunk: pa.RecordBatch, length: int):
+    """The bytes of a chunk's runs (arrays of start, n and lead per text), one run after another, and for each run
+    where it begins there, its row, start, number of strings and lead."""
+    data, at = arrays.text_bytes(chunk.column(0))
+    runs = chunk.column(3)
+    row = np.repeat(np.arange(chunk.num_rows), runs.value_lengths().to_numpy())
+    start, count, lead = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
+    size = count + length - 1
+    base = np.cumsum(size) - size
+    take = np.arange(size.sum()) - np.repeat(base - start - at[row], size)
+    return data[take], base, row, start, count, lead
+
+
+def _blocks(length: int):
+    """The runs in blocks of strings. Blocks end at fixed distances from the run's q-gram, so that equal strings are in
+    blocks with the same common bytes wherever their runs end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches, "text"):
+            text, base, row, start, count, lead = _run_texts(chunk, length)
+            parts = lead // BLOCK - (lead - count + 1) // BLOCK + 1
+            of = np.repeat(np.arange(len(parts)), parts)
+            number = (lead // BLOCK)[of] - (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts))
+            common = lead[of] - number * BLOCK  # where the last string of a whole block starts
+            first, last = np.maximum(common - BLOCK + 1, 0), np.minimum(common, count[of] - 1)
+            sums = [h.sums(text) for h in _HASHES]
+            core = _fingerprints(sums[:1], base[of] + common, base[of] + common - BLOCK + 1 + length)
+            whole = _fingerprints(sums, base[of] + first, base[of] + last + length)
+            yield pa.RecordBatch.from_arrays(
+                [*core, *whole, *(chunk.column(i).take(pa.array(row[of])) for i in (1, 2)),
+                 pa.array(start[of] + first, pa.int32()), pa.array(last - first + 1, pa.int32()),
+                 pa.array(np.zeros(len(of)), pa.int32())], names=_PIECE)
+    return run
+
+
 def _strings(length: int):
-    """The strings of some runs (arrays of first starts and counts per text) as fingerprint and position.
+    """The strings of some runs as fingerprint and position.
 
     Of equal strings in a batch only the earliest is passed on for the whole corpus; the others are `known`
     to repeat it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text"):
-            data, at = arrays.text_bytes(chunk.column(0))
-            runs = chunk.column(3)
-            row = np.repeat(np.arange(chunk.num_rows), runs.value_lengths().to_numpy())
-            flat = runs.flatten()
-            start, count = flat.field(0).to_numpy().astype(np.int64), flat.field(1).to_numpy().astype(np.int64)
-            size = count + length - 1
-            base = np.cumsum(size) - size
-            take = np.arange(size.sum()) - np.repeat(base - start - at[row], size)
-            text = data[take]
+            text, base, row, start, count, _ = _run_texts(chunk, length)
             inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             starts, place = inner + np.repeat(base, count), inner + np.repeat(start, count)
             row = np.repeat(row, count)
@@ -142,39 +174,45 @@ def repeated_spans(docs: DataFrame, *, length: int = 100) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text"):
-            found, n = np.unique(_runs(chunk.column(0), length)[3], return_counts=True)
+            found, n = np.unique(_runs(chunk.column(0), length)[4], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int32())], names=["gram", "n"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, "text"):
-            rows, first, last, grams, sums, at = _runs(chunk.column(0), length)
+            rows, first, last, chosen, grams, sums, at = _runs(chunk.column(0), length)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), *_fingerprints(sums, first, last + length),
                  chunk.column(1).take(pa.array(rows)), chunk.column(2).take(pa.array(rows)),
-                 pa.array(first - at[rows], pa.int32()), pa.array(last - first + 1, pa.int32())],
-                names=["gram", "h1", "h2", *_POSITION, "n"])
+                 pa.array(first - at[rows], pa.int32()), pa.array(last - first + 1, pa.int32()),
+                 pa.array(chosen - first, pa.int32())], names=_PIECE)
 
     shared = (texts.select("text").mapInArrow(count, "gram long, n int").groupBy("gram").agg(F.sum("n").alias("n"))
               .where("n > 1").select("gram"))
-    runs = stored(texts.mapInArrow(cut, "gram long, h1 long, h2 long, doc long, tie int, start int, n int")
-                  .join(shared, "gram"), "text-runs")
+    runs = stored(texts.mapInArrow(cut, _PIECE_SCHEMA).join(shared, "gram"), "text-runs")
     span = lambda n: F.struct(F.col("start"), (F.col("start") + n + length - 1).alias("end")).alias("span")
 
-    distinct = stored(runs.groupBy("gram", "h1", "h2", "n").agg(
-        F.min(F.struct(*_POSITION)).alias("first"), F.count("*").alias("copies")), "text-run-classes")
-    repeats = (runs.join(distinct.where("copies > 1").select("h1", "h2", "n", "first"), ["h1", "h2", "n"])
-               .where(F.struct(*_POSITION) > F.col("first")).select("doc", "tie", span(F.col("n"))))
-
-    mixed = distinct.groupBy("gram").count().where("count > 1").select("gram")
-    open_ = stored(distinct.join(mixed, "gram").groupBy("first.doc", "first.tie").agg(
-        F.collect_list(F.struct("first.start", "n")).alias("runs")), "open-text-runs")
-    strings = stored(texts.join(lookup(open_, 250_000), ["doc", "tie"])
-                     .select("text", "doc", "tie", "runs").mapInArrow(
+    def settled(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Spans of the pieces that equal an earlier one; per text, the first ones that share a bucket with others."""
+        distinct = stored(pieces.groupBy("gram", "h1", "h2", "n").agg(
+            F.min(F.struct(*_POSITION, "lead")).alias("first"), F.count("*").alias("copies")), f"{name}-classes")
+        repeats = (pieces.join(distinct.where("copies > 1").select("h1", "h2", "n", "first"), ["h1", "h2", "n"])
+                   .where(F.struct(*_POSITION) > F.struct(*(f"first.{c}" for c in _POSITION)))
+                   .select("doc", "tie", span(F.col("n"))))
+        mixed = distinct.groupBy("gram").count().where("count > 1").select("gram")
+        open_ = distinct.join(mixed, "gram").groupBy("first.doc", "first.tie").agg(
+            F.collect_list(F.struct("first.start", "n", "first.lead")).alias("runs"))
+        return repeats, texts.join(lookup(stored(open_, f"open-{name}"), 250_000), ["doc", "tie"]).select(
+            "text", "doc", "tie", "runs")
+
+    repeats, open_ = settled(runs, "text-run")
+    blocks = stored(open_.mapInArrow(_blocks(length), _PIECE_SCHEMA), "text-blocks")
+    more, open_ = settled(blocks, "text-block")
+    strings = stored(open_.mapInArrow(
         _strings(length), "h1 long, h2 long, doc long, tie int, start int, known boolean"), "strings")
     earliest = F.min(F.struct(*_POSITION)).over(Window.partitionBy("h1", "h2"))
     later = (strings.where("not known").withColumn("first", earliest).where(F.struct(*_POSITION) > F.col("first"))
              .union(strings.where("known").withColumn("first", F.struct(*_POSITION))))
-    return (repeats.union(later.select("doc", "tie", span(F.lit(1)))).groupBy("doc", "tie")
+    return (repeats.union(more).union(later.select("doc", "tie", span(F.lit(1)))).groupBy("doc", "tie")
             .agg(F.collect_list("span").alias("spans"))
             .mapInArrow(_merged, "doc long, tie int, spans array<struct<start:int,end:int>>"))
 

@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from careflow.session import shared_root
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a folder of its own below the shared root and read it back.
 
-    This cuts the lineage: what follows rereads the files when an executor is lost.
+    This cuts the lineage: what follows rereads the files when an executor is lost. Shuffle files that only
+    served to make the table are removed with the end of the write.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
