@@ -47,9 +47,9 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     base = ["email", "ip", "card", "phone"]
     listed = lambda spans: F.concat_ws(",", F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return personal_data_rules.personal_data(documents(spark, source_dir)).select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in base),
+        "doc_id", *map(count, base),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
 
