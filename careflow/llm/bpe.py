@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 200_000  # pieces whose ids a task keeps; it starts anew when they are full
+PIECE = r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+REMEMBERED = 500_000  # pieces whose ids a task keeps; it starts anew when they are full
 
 
 def _byte_characters() -> list[str]:
@@ -48,22 +47,30 @@ class ByteBpe:
         self.letters_of = [b.decode("latin-1").translate(self.letters) for b in self.bytes]
         self.pieces = regex.compile(PIECE)
         self.marks = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids as int32 values
+        self.flat = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.ends = np.cumsum([0, *map(len, self.bytes)])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text; special tokens that it spells out get their own ids."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         at = 0
         for mark in self.marks.finditer(text) if self.marks else ():
             ids += self._ordinary(text[at: mark.start()])
-            ids.append(self.special[mark[0]])
+            ids.append(np.int32(self.special[mark[0]]).tobytes())
             at = mark.end()
-        return ids + self._ordinary(text[at:] if at else text)
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
-    def _ordinary(self, text: str) -> list[int]:
+        return np.frombuffer(b"".join(ids + self._ordinary(text[at:] if at else text)), np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become replacement characters."""
+        tokens = ids.flatten().to_numpy(zero_copy_only=False)
+        size = self.ends[tokens + 1] - self.ends[tokens]
+        total = np.concatenate([[0], np.cumsum(size)])
+        data = self.flat[np.arange(total[-1]) + np.repeat(self.ends[tokens] - total[:-1], size)].tobytes()
+        at = total[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])].tolist()
+        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())
+
+    def _ordinary(self, text: str) -> list[bytes]:
         pieces, known = self.pieces.findall(text), self.known
         if len(known) > REMEMBERED:
             known.clear()
@@ -72,15 +79,14 @@ class ByteBpe:
             for i, ids in enumerate(found):
                 if ids is None:
                     found[i] = ids = known.get(pieces[i]) or self._piece(pieces[i])
-                    if len(ids) < 64:
+                    if len(ids) < 256:
                         known[pieces[i]] = ids
-        return list(chain.from_iterable(found))
+        return found
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        if len(letters) <= self.leaf:
-            return tuple(t.id for t in self.model.tokenize(letters))
-        return tuple(self.tree(letters))
+        ids = [t.id for t in self.model.tokenize(letters)] if len(letters) <= self.leaf else self.tree(letters)
+        return np.array(ids, np.int32).tobytes()
 
     def tree(self, letters: str) -> list[int]:
         """Encode leaves in parallel, then join neighbours until one sequence is left."""
@@ -143,7 +149,7 @@ def encode(df: DataFrame, text: str = "text", *, tokenizer: str | None = None, l
         bpe = ByteBpe(definition.value, leaf)
 
         def change(column: pa.Array) -> pa.Array:
-            ids = [np.array(bpe.encode(t or ""), dtype=np.int32) for t in column.to_pylist()]
+            ids = [bpe.encode(t or "") for t in column.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
         return change
@@ -155,9 +161,5 @@ def decode(df: DataFrame, ids: str, *, tokenizer: str | None = None) -> DataFram
     definition = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def decoder():
-        bpe = ByteBpe(definition.value)
-
-        def change(column: pa.Array) -> pa.Array:
-            return pa.array([bpe.decode(x or []) for x in column.to_pylist()], pa.string())
-        return change
+        return ByteBpe(definition.value).decode
     return _mapped(df, ids, decoder, "string", pa.string())

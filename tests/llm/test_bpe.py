@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,22 +23,22 @@ def expected(text):
                  st.text("0=-_é", max_size=120)))
 def test_ids_match_the_library(text):
     for encoder in (SMALL, WHOLE):
-        assert encoder.encode(text) == expected(text)
-        assert encoder.decode(expected(text)) == text
+        assert encoder.encode(text).tolist() == expected(text)
+        assert encoder.decode(pa.array([expected(text), None, []], pa.list_(pa.int32()))).to_pylist() == [text, "", ""]
 
 
 @pytest.mark.parametrize("text", ["a" * 20_001, "ab" * 9000 + "c", "=" * 5000, " " * 3000 + "x", "é" * 7001,
                                   "the<|endoftext|>end", "<|endoftext|><|endoftext|>", "\x1c\x85  a᠎ b"])
 def test_long_pieces_and_special_tokens(text):
     for encoder in (SMALL, WHOLE):
-        assert encoder.encode(text) == expected(text)
+        assert encoder.encode(text).tolist() == expected(text)
 
 
 def test_every_character_is_split_like_the_library():
     points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
     for start in range(0, len(points), 4000):
         text = "".join(f"a{chr(c)}1{chr(c)}{chr(c)} b" for c in points[start: start + 4000])
-        assert WHOLE.encode(text) == expected(text), hex(points[start])
+        assert WHOLE.encode(text).tolist() == expected(text), hex(points[start])
 
 
 def test_round_trip_of_a_table(spark):
