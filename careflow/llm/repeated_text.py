@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame, *, length: int = 100) -> DataFrame:
         mixed = distinct.groupBy("gram").count().where("count > 1").select("gram")
         open_ = distinct.join(mixed, "gram").groupBy("first.doc", "first.tie").agg(
             F.collect_list(F.struct("first.start", "n", "first.lead")).alias("runs"))
-        return repeats, texts.join(lookup(stored(open_, f"open-{name}"), 250_000), ["doc", "tie"]).select(
+        return repeats, texts.join(lookup(stored(open_, f"open-{name}"), "runs"), ["doc", "tie"]).select(
             "text", "doc", "tie", "runs")
 
     repeats, open_ = settled(runs, "text-run")
@@ -245,7 +245,7 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                 names=["doc_id", "n_bytes", "spans", "kept"])
 
     empty = F.array().cast("array<struct<start:int,end:int>>")
-    return (rows.join(lookup(spans, 250_000), ["doc", "tie"], "left")
+    return (rows.join(lookup(spans, "spans"), ["doc", "tie"], "left")
             .select("doc_id", "text", F.coalesce("spans", empty).alias("spans"))
             .mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
                              "spans array<struct<start:int,end:int>>, kept binary"))

@@ -19,6 +19,7 @@ from careflow.llm.graph import components
 from careflow.llm.storage import lookup, stored
 
 COMMON = 1 << 18  # frequent shingles that the first order puts last; the result does not depend on it
+WORTHWHILE = 0.1  # share of comparisons with leaders that must find links for another turn
 _OTHER_ORDER = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -76,15 +77,17 @@ def _frequent(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.nd
     return shingles[order], table["n"].to_numpy()[order]
 
 
-def _prefix(n: Column | np.ndarray, percent: int):
+def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     """How many first elements of a set of n a partner must share one of: n - ceil(n * percent / 100) + 1."""
-    if isinstance(n, Column):
-        return (n - F.floor((n * percent + 99) / 100) + 1).cast("int")
     return n - (n * percent + 99) // 100 + 1
 
 
 def _with_prefixes(docs: DataFrame, text: str, width: int, percent: int, frequent) -> DataFrame:
-    """row_key, doc_id, node (hash of the words; null without words), n_shingles and prefix of each document."""
+    """row_key, doc_id, node (hash of the words; null without words), n_shingles and prefixes of each document.
+
+    `prefix` follows the first order. `second` and `third` hold half of each hash in prefixes under the
+    second order and under its reverse: enough to tell that two documents share none.
+    """
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,27 +100,29 @@ def _with_prefixes(docs: DataFrame, text: str, width: int, percent: int, frequen
                 seen = common[at] == hashes
                 rank[seen] = np.uint64(2**63) + (counts[at[seen]].astype(np.uint64) << np.uint64(16)) \
                     + (rank[seen] >> np.uint64(47))
-            hashes = hashes[np.lexsort((hashes, rank, rows))]
             size = np.bincount(rows, minlength=chunk.num_rows)
             take = np.where(size > 0, _prefix(size, percent), 0)
-            first = np.cumsum(size) - size
-            place = np.arange(len(hashes)) - first[rows]
-            prefix = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32()),
-                pa.array(hashes[place < take[rows]].view(np.int64)))
+            place = np.arange(len(hashes)) - (np.cumsum(size) - size)[rows]
+            ends = pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32())
+            prefix = hashes[np.lexsort((hashes, rank, rows))][place < take[rows]]
+            other = arrays.mixed(hashes ^ _OTHER_ORDER)
+            other = (other[np.lexsort((other, rows))] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column(0), chunk.column(1), pa.array(content.view(np.int64), mask=n_words == 0),
-                 pa.array(size, pa.int64()), prefix], names=["row_key", "doc_id", "node", "n_shingles", "prefix"])
+                 pa.array(size, pa.int64()),
+                 *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (
+                     prefix.view(np.int64), other[place < take[rows]], other[place >= (size - take)[rows]]))],
+                names=["row_key", "doc_id", "node", "n_shingles", "prefix", "second", "third"])
 
-    return docs.mapInArrow(run, "row_key long, doc_id long, node long, n_shingles long, prefix array<long>")
+    return docs.mapInArrow(run, "row_key long, doc_id long, node long, n_shingles long, prefix array<long>, "
+                                "second array<int>, third array<int>")
 
 
 def _sets(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """node and its distinct shingles under a second order. The third order is the second backwards."""
+    """node and its distinct shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches, text):
             hashes, rows, _, content = _shingles(chunk.column(0), width)
-            hashes = hashes[np.lexsort((arrays.mixed(hashes ^ _OTHER_ORDER), rows))]
             ends = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=chunk.num_rows))])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(content.view(np.int64)),
@@ -127,19 +132,22 @@ def _sets(docs: DataFrame, text: str, width: int) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, known: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = stored(known.join(nodes, "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
-                  .select("row_key"), "compared-rows")
-    sets = stored(_sets(docs.join(lookup(rows), "row_key", "left_semi").select(text), text, width), "compared-sets")
+    """The pairs (a, b) of nodes whose sets are similar enough: those that also share prefixes under the other
+    orders are compared as a whole."""
+    nodes = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    short = stored(known.join(nodes(pairs), "node").groupBy("node").agg(F.min(F.struct(
+        "row_key", F.col("n_shingles").alias("n"), "second", "third")).alias("x")), "short-sets")
+    both = (pairs.join(short.select(F.col("node").alias("a"), F.col("x").alias("x")), "a")
+            .join(short.select(F.col("node").alias("b"), F.col("x").alias("y")), "b"))
+    pairs = stored(both.where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                   .where(F.arrays_overlap("x.second", "y.second") & F.arrays_overlap("x.third", "y.third"))
+                   .select("a", "b"), "compared-pairs")
+    rows = stored(short.join(nodes(pairs), "node").select("x.row_key"), "compared-rows")
+    sets = _sets(docs.join(lookup(rows), "row_key", "left_semi").select(text), text, width).dropDuplicates(["node"])
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    n, m = F.size("x"), F.size("y")
-    first = F.arrays_overlap(F.slice("x", 1, _prefix(n, percent)), F.slice("y", 1, _prefix(m, percent)))
-    last = F.arrays_overlap(F.slice("x", -_prefix(n, percent), _prefix(n, percent)),
-                            F.slice("y", -_prefix(m, percent), _prefix(m, percent)))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(first & last).where(100 * shared >= percent * (n + m - shared)).select("a", "b")
+    n, m, shared = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
+    return both.where(100 * shared >= percent * (n + m - shared)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -151,38 +159,49 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     The component id is the smallest document id that links lead to. Null, empty and blank texts link
     with nothing; repeated rows link with each other; ids are integers and may be null.
 
-    Equal texts are one node. In each group of texts with a common prefix shingle all are first compared
-    with one of them; then only texts that are not yet connected are compared with each other, so a large
-    group of near copies costs about one comparison per member.
+    Equal texts are one node. In each group of texts with a common prefix shingle one text leads, in each turn another
+    one. Every text is compared with one leader that it is not yet connected with, as long as that often finds
+    links; then all texts that are still apart are compared with each other. So a large group of near copies costs a
+    few comparisons per member.
     """
     docs = docs.select(F.xxhash64(doc_id, text).alias("row_key"), F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(text).alias("text"))
     known = stored(_with_prefixes(docs, "text", width, percent, _frequent(docs, "text", width)), "prefixes")
     found = known.where("node is not null").select(
         "node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-    leaders = (found.groupBy("shingle").agg(F.min("node").alias("lead"), F.max("node").alias("other"))
-               .where("lead <> other").select("shingle", "lead"))
-    groups = stored(found.join(leaders, "shingle"), "prefix-groups")
-    compared = stored(groups.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b"))
-                      .distinct(), "first-pairs")
-    links = stored(_similar(compared, docs, known, "text", width, percent), "first-links")
-    stars = components(links)
-
-    members = groups.join(stars, "node", "left").select(
-        "shingle", "node", "n", "at", F.coalesce("component", "node").alias("component")).distinct()
-    mixed = (members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("shingle"))
-    members = stored(members.join(mixed, "shingle"), "open-groups")
-    a, b = members.alias("a"), members.alias("b")
-    # the first shingle that two sets share leaves room for the overlap they need
-    room = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    pairs = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-             .where("a.node < b.node and a.component <> b.component")
-             .where((100 + percent) * room >= percent * (F.col("a.n") + F.col("b.n")))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-             .join(compared, ["a", "b"], "left_anti"))
-    more = _similar(stored(pairs, "second-pairs"), docs, known, "text", width, percent)
-    linked = components(links.union(more))
+    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"))
+              .where("x <> y").select("shingle"))
+    groups = stored(found.join(shared, "shingle"), "prefix-groups")
+    similar = lambda pairs: stored(_similar(pairs, docs, known, "text", width, percent), "links")
+
+    def room(a: str, b: str) -> Column:
+        """Whether a shared shingle, if it is the first that two sets share, leaves the overlap they need."""
+        left = lambda x: F.col(f"{x}.n") - F.col(f"{x}.at")
+        return (100 + percent) * F.least(left(a), left(b)) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+    links, members = None, groups.withColumn("component", F.col("node"))
+    turn, success = 0, 1.0
+    while success > WORTHWHILE:
+        leaders = members.groupBy("shingle").agg(F.min(F.struct(
+            F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "at", "component")).alias("lead"))
+        pairs = stored(members.alias("own").join(leaders, "shingle")
+                       .where("own.component <> lead.component").where(room("own", "lead"))
+                       .groupBy("node").agg(F.min("lead.node").alias("lead"))
+                       .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct(),
+                       "leader-pairs")
+        more = similar(pairs)
+        success, turn = more.count() / max(1, pairs.count()), turn + 1
+        links = links.union(more) if links else more
+        members = groups.join(components(links), "node", "left").select(
+            "shingle", "node", "n", "at", F.coalesce("component", "node").alias("component"))
+        mixed = (members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .where("x <> y").select("shingle"))
+        members = stored(members.join(mixed, "shingle"), "open-groups")
+
+    pairs = (members.alias("a").join(members.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
+             .where("a.node < b.node and a.component <> b.component").where(room("a", "b"))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    linked = components(links.union(similar(stored(pairs, "other-pairs"))))
 
     placed = known.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -30,9 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lookup(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """A stored table of a few numbers a row: broadcast if it has at most `rows` rows, else joined as planned."""
-    return F.broadcast(table) if table.count() <= rows else table
+def lookup(table: DataFrame, items: str | None = None, limit: int = 2_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, or a row and item of the array column `items`: broadcast if it has at
+    most `limit` of them, else joined as planned."""
+    size = F.count("*") + (F.coalesce(F.sum(F.size(items)), F.lit(0)) if items else F.lit(0))
+    return F.broadcast(table) if table.agg(size).first()[0] <= limit else table
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
