@@ -42,26 +42,13 @@ def lab_values_by_instant(bronze_lab: DataFrame, items: MeldItems = MeldItems())
 
 
 def carry_forward(df: DataFrame, key: str, time_col: str, value_cols: tuple[str, ...],
-                  bucket: str = "day", fine_bucket: str = "minute",
-                  heavy_rows: int | None = 1_000_000) -> DataFrame:
+                  bucket: str = "day") -> DataFrame:
     """Replace each value by the latest non-null value at or before the row's time, per key.
 
-    `bucket` is a `date_trunc` unit that bounds the rows one task sorts for one key.  A bucket
-    holding more than `heavy_rows` rows is split into `fine_bucket` sub-buckets; the table of such
-    heavy buckets has at most rows / heavy_rows entries, so adaptive execution broadcasts it.
-    Buckets of both grains never overlap, so the scan across buckets is unchanged.
+    `bucket` is a `date_trunc` unit that bounds the rows one task sorts for one key: with one row per key and
+    second, a day holds at most 86,400.
     """
-    t = F.col(time_col)
-    coarse = df.withColumn("_coarse", F.date_trunc(bucket, t))
-    if heavy_rows is not None:
-        heavy = (coarse.groupBy(key, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") > heavy_rows)
-                 .select(key, "_coarse", F.lit(True).alias("_heavy")))
-        coarse = coarse.join(heavy, [key, "_coarse"], "left")
-        bucket_col = F.when(F.col("_heavy"), F.date_trunc(fine_bucket, t)).otherwise(F.col("_coarse"))
-    else:
-        bucket_col = F.col("_coarse")
-    bucketed = coarse.withColumn("_bucket", bucket_col)
+    bucketed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(time_col)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select(
@@ -83,8 +70,7 @@ def carry_forward(df: DataFrame, key: str, time_col: str, value_cols: tuple[str,
 
 
 def meld_inputs_asof(bronze_lab: DataFrame, items: MeldItems = MeldItems(),
-                     bucket: str = "day", max_age: dt.timedelta | None = None,
-                     heavy_rows: int | None = 1_000_000) -> DataFrame:
+                     bucket: str = "day", max_age: dt.timedelta | None = None) -> DataFrame:
     """At each bilirubin, INR or creatinine instant, each patient's latest value of all four inputs.
 
     Rows need bilirubin, INR and creatinine; sodium may be null.  With `max_age` a carried value
@@ -93,14 +79,12 @@ def meld_inputs_asof(bronze_lab: DataFrame, items: MeldItems = MeldItems(),
     by_instant = lab_values_by_instant(bronze_lab, items).withColumn(
         "_scored_here", F.coalesce(*[F.col(c) for c in SCORED_INPUTS]).isNotNull())
     if max_age is None:
-        carried = carry_forward(by_instant, "patient_id", "charttime", ALL_INPUTS, bucket,
-                                heavy_rows=heavy_rows)
+        carried = carry_forward(by_instant, "patient_id", "charttime", ALL_INPUTS, bucket)
     else:
         timed = by_instant.withColumns({
             c: F.when(F.col(c).isNotNull(), F.struct(F.col("charttime").alias("t"), F.col(c).alias("v")))
             for c in ALL_INPUTS})
-        carried = carry_forward(timed, "patient_id", "charttime", ALL_INPUTS, bucket,
-                                heavy_rows=heavy_rows)
+        carried = carry_forward(timed, "patient_id", "charttime", ALL_INPUTS, bucket)
         limit_us = int(max_age.total_seconds() * 1_000_000)
         age = {c: F.unix_micros("charttime") - F.unix_micros(F.col(f"{c}.t")) for c in ALL_INPUTS}
         carried = carried.withColumns({

@@ -16,7 +16,6 @@ from careflow import sqltext
 from careflow.config import DEFAULT_AS_OF
 from careflow.functions import rules
 from careflow.functions.times import date_literal, subject_id_of
-from careflow.sources.lookup import broadcast_if_small
 
 STAY_COLUMNS = ("hadm_id", "hospital_id", "admission_date", "discharge_date", "age", "gender")
 
@@ -52,7 +51,7 @@ def lab_results(bronze_lab: DataFrame, item_map: DataFrame) -> DataFrame:
     """Bronze lab rows named and united from the item map, flagged against the normal range."""
     mapping = item_map.select("itemid", F.col("item_name").alias("concept_name"),
                               F.col("unit").alias("valueuom"), "normal_range")
-    joined = bronze_lab.join(broadcast_if_small(mapping, max_rows=100_000), "itemid", "left")
+    joined = bronze_lab.join(mapping, "itemid", "left")
     lo, hi = normal_range_bounds(F.col("normal_range"))
     value = F.col("valuenum")
     abnormal = F.when(lo.isNotNull() & hi.isNotNull(), (value < lo) | (value > hi))

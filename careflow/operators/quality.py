@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from careflow import sqltext
 from careflow.config import QualityThresholds
 from careflow.functions.times import parse_event_time
-from careflow.sources.lookup import broadcast_if_small
 
 
 def bronze_quality_report(bronze_chart: DataFrame, bronze_lab: DataFrame) -> DataFrame:
@@ -69,8 +68,7 @@ def layer_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def quality_gates(sources: dict[str, DataFrame], item_map: DataFrame,
                   thresholds: QualityThresholds = QualityThresholds()) -> DataFrame:
     """Completeness, accuracy and consistency of each raw event table against fixed thresholds."""
-    items = broadcast_if_small(item_map.select("itemid").distinct()
-                               .withColumn("_mapped", F.lit(True)), max_rows=1_000_000)
+    items = item_map.select("itemid").distinct().withColumn("_mapped", F.lit(True))
     parts = []
     for name, raw in sources.items():
         v = F.col("valuenum")

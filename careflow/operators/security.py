@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from careflow import sqltext
 from careflow.operators.measures import dashboard_slice
-from careflow.sources.lookup import broadcast_if_small
 
 SEE_PATIENTS = ("ICU", "Admin")
 SEE_SCORES = ("Doctor", "Admin")
@@ -73,7 +72,7 @@ def rls_region(users: DataFrame, question_log: DataFrame, assessment: DataFrame,
                patients: DataFrame, hospitals: DataFrame) -> DataFrame:
     """One region: assessments of patients whose hospital lies in it; none or several: all rows."""
     total = assessment.agg(F.count(F.lit(1))).scalar()
-    regions = broadcast_if_small(hospitals.select("hospital_id", "region"), max_rows=1_000_000)
+    regions = hospitals.select("hospital_id", "region")
     per_region = (assessment.select("subject_id")
                   .join(patients.select("subject_id", "hospital_id"), "subject_id")
                   .join(regions, "hospital_id")

@@ -185,14 +185,22 @@ def _run_key(params: RunParams) -> str:
     return f"run_ts={params.run_ts:%Y%m%dT%H%M%S}/as_of={params.as_of:%Y%m%d}"
 
 
+def _run_inputs(spark: SparkSession, source_dir: str, params: RunParams, fmt: str) -> str:
+    """Names a run by its parameters and the files it reads, with their sizes and times."""
+    names = ("chartevents", "labevents", "itemid_to_variable_map", "admissions")
+    files = (spark.read.format("binaryFile").load([f"{source_dir.rstrip('/')}/{n}.{fmt}" for n in names])
+             .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+    return f"{_run_key(params)} {files[0]} {files[1]}"
+
+
 def daily_refresh(spark: SparkSession, source_dir: str, lake: str,
                   params: RunParams = RunParams(), fmt: str = "parquet") -> DataFrame:
     """Bronze, silver, gold, export and model refresh in order, restartable after a stop.
 
-    After each step succeeds a one-row marker is written under the run's ledger folder; a rerun
-    with the same parameters skips steps whose marker and output tables are both present and
-    redoes the rest from their stored inputs.  Every step overwrites whole tables, so a redone step never duplicates rows.  The
-    quality gates of the raw inputs are stored with the run; a failed gate does not stop it.
+    All runs share one set of tables, so one marker says whose they are: the run (its parameters and input
+    files) and how many steps it has finished.  A rerun goes on after those; another run, changed input
+    or a missing output table starts over from there.  Every step overwrites whole tables, so a redone step
+    never duplicates rows.  The quality gates of the raw inputs are stored with the run; a failed gate does not stop it.
     """
     ensure_utc(spark)
     ledger = f"{lake.rstrip('/')}/_runs/{_run_key(params)}"
@@ -213,14 +221,22 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake: str,
         ("model", [layer_path(lake, "model", n) for n in MODEL_TABLES],
          lambda: semantic_model_refresh(spark, source_dir, lake, params, fmt)),
     ]
-    for name, outputs, run in steps:
-        marker = f"{ledger}/_done/{name}"
+    marker, own = f"{lake.rstrip('/')}/_runs/progress", _run_inputs(spark, source_dir, params, fmt)
+    last = read_layer(spark, marker).first() if exists(spark, marker) else None
+    done = last["steps"] if last and last["run"] == own else 0
+
+    def note(steps_done: int) -> None:
+        write_layer(spark.range(1).select(F.lit(own).alias("run"), F.lit(steps_done).alias("steps")), marker)
+
+    for i, (name, outputs, run) in enumerate(steps):
         stored = all(exists(spark, p) for p in outputs) and (
             name != "export" or all(exists(spark, f"{export_dir}/{n}", "text") for n in GOLD_TABLES))
-        if exists(spark, marker) and stored:
+        if i < done and stored:
             continue
+        done = i
+        note(i)
         run()
-        write_layer(spark.range(1).select(F.lit(name).alias("step")), marker)
+        note(i + 1)
 
     parts = [row_counts(spark, [(n, layer_path(lake, "bronze", n)) for n in BRONZE_TABLES],
                         extra={"layer": "bronze"}),

@@ -32,6 +32,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV file; types come from `schema`, or are inferred only when none is given."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

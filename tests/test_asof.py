@@ -33,13 +33,9 @@ def test_carry_forward_matches_brute_force(spark):
             b = rnd.choice([None, rnd.random()])
             rows.append((key, base + dt.timedelta(minutes=m), a, b))
     df = spark.createDataFrame(rows, "k string, t timestamp, a double, b double")
-    for bucket in ("day", "hour", "month"):
+    for bucket in ("day", "minute", "hour", "month"):
         got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), bucket).collect())
         assert got == _brute(rows)
-    # A tiny threshold splits the hot key's busy months into minute buckets.
-    for heavy, fine in ((3, "minute"), (20, "hour"), (None, "minute")):
-        got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), "month", fine, heavy).collect())
-        assert got == _brute(rows)
 
 
 def test_asof_inputs_rules(spark):
@@ -85,12 +81,12 @@ def test_carry_forward_property(spark):
 
     @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
     @given(st.lists(row, min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])),
-           st.sampled_from(["day", "hour", "month"]), st.sampled_from([None, 1, 5]))
-    def check(raw, bucket, heavy):
+           st.sampled_from(["day", "minute", "hour", "month"]))
+    def check(raw, bucket):
         base = dt.datetime(2025, 1, 1)
         rows = [(k, base + dt.timedelta(minutes=m), a, b) for k, m, a, b in raw]
         df = spark.createDataFrame(rows, "k string, t timestamp, a double, b double")
-        got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), bucket, "minute", heavy).collect())
+        got = sorted(tuple(r) for r in carry_forward(df, "k", "t", ("a", "b"), bucket).collect())
         assert got == _brute(rows)
 
     check()

@@ -1,13 +1,17 @@
 """The nightly jobs: reruns, read-back counts, export laws, model checks, catalog and restart."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careflow import api
+from careflow.config import RunParams
 from careflow.plans import jobs
-from careflow.sources.layers import layer_path, read_layer
+from careflow.sources.layers import layer_path, read_layer, write_layer
+from careflow.sources.raw import read_raw_csv
 from careflow.sources.text import layer_manifest
 
 
@@ -160,3 +164,26 @@ def test_daily_refresh_redoes_a_step_whose_output_is_gone(spark, small_dir, scra
     os.rename(path, path + "_aside")
     again = {(r.layer, r.table_name): r.n_rows for r in jobs.daily_refresh(spark, small_dir, lake).collect()}
     assert again == first
+
+
+def test_daily_refresh_of_one_date_after_another(spark, small_dir, scratch, monkeypatch):
+    first, second = RunParams(), RunParams(run_ts=dt.datetime(2025, 5, 2))
+    lake, ran = f"{scratch}/two_dates", []
+    for name in ("bronze_etl", "silver_etl", "gold_etl", "gold_export", "semantic_model_refresh"):
+        monkeypatch.setattr(jobs, name, lambda *a, name=name: ran.append(name))
+    monkeypatch.setattr(jobs, "exists", lambda spark, path, fmt="parquet": "progress" not in path or bool(ran))
+    monkeypatch.setattr(jobs, "row_counts", lambda spark, *a, **k: spark.createDataFrame(
+        [], "layer string, table_name string, n_rows long"))
+    monkeypatch.setattr(jobs, "layer_manifest", lambda spark, *a: spark.createDataFrame(
+        [], "table_name string, n_lines long, header string"))
+    for params, steps in ((first, 5), (first, 0), (second, 5), (first, 5)):
+        before = len(ran)
+        jobs.daily_refresh(spark, small_dir, lake, params)
+        assert len(ran) - before == steps
+
+
+def test_raw_csv_keeps_quotes_and_commas(spark, scratch):
+    rows = [(' a "b", c ', 1), ("x,y", 2)]
+    write_layer(spark.createDataFrame(rows, "t string, n int"), f"{scratch}/quoted", fmt="csv")
+    got = read_raw_csv(spark, f"{scratch}/quoted", T.StructType().add("t", T.StringType()).add("n", T.IntegerType()))
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
