@@ -2,7 +2,9 @@
 
 Two sets that are similar enough share an element among the first few of each, under any order that all
 sets follow. Candidates come from such prefixes under an order that puts the most frequent shingles last;
-they must also share prefixes under two other orders before their whole sets are compared.
+they must also share prefixes under two other orders before their whole sets are compared. A bitmap of each
+set travels with its prefix: the bits in which two bitmaps differ are at most the elements in which the sets
+do, so pairs that differ too much are never formed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from careflow.llm.graph import components
 from careflow.llm.storage import lookup, stored
 
 COMMON = 1 << 18  # frequent shingles that the first order puts last; the result does not depend on it
-WORTHWHILE = 0.1  # share of comparisons with leaders that must find links for another turn
+LEADERS = 32  # texts of a group that its members are held against in each turn
+WORTHWHILE = 4.0  # another turn follows if one finds more links than this times the square root of all texts in groups
+BITMAP = 8  # 64-bit words in a set's bitmap
 _OTHER_ORDER = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -77,13 +81,22 @@ def _frequent(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.nd
     return shingles[order], table["n"].to_numpy()[order]
 
 
+def _bitmaps(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.StructArray:
+    """For each row, as fields b0, b1 and so on, whether an odd number of its elements fall on each bit."""
+    out = np.zeros(n_rows * BITMAP, np.uint64)
+    word = (hashes >> np.uint64(6)).astype(np.int64) % BITMAP
+    np.bitwise_xor.at(out, rows * BITMAP + word, np.uint64(1) << (hashes & np.uint64(63)))
+    return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in out.reshape(-1, BITMAP).T.copy()],
+                                      names=[f"b{i}" for i in range(BITMAP)])
+
+
 def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     """How many first elements of a set of n a partner must share one of: n - ceil(n * percent / 100) + 1."""
     return n - (n * percent + 99) // 100 + 1
 
 
 def _with_prefixes(docs: DataFrame, text: str, width: int, percent: int, frequent) -> DataFrame:
-    """row_key, doc_id, node (hash of the words; null without words), n_shingles and prefixes of each document.
+    """row_key, doc_id, node (hash of the words; null without words), n_shingles, prefixes and bitmap of each document.
 
     `prefix` follows the first order. `second` and `third` hold half of each hash in prefixes under the
     second order and under its reverse: enough to tell that two documents share none.
@@ -111,11 +124,13 @@ def _with_prefixes(docs: DataFrame, text: str, width: int, percent: int, frequen
                 [chunk.column(0), chunk.column(1), pa.array(content.view(np.int64), mask=n_words == 0),
                  pa.array(size, pa.int64()),
                  *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (
-                     prefix.view(np.int64), other[place < take[rows]], other[place >= (size - take)[rows]]))],
-                names=["row_key", "doc_id", "node", "n_shingles", "prefix", "second", "third"])
+                     prefix.view(np.int64), other[place < take[rows]], other[place >= (size - take)[rows]])),
+                 _bitmaps(hashes, rows, chunk.num_rows)],
+                names=["row_key", "doc_id", "node", "n_shingles", "prefix", "second", "third", "bits"])
 
     return docs.mapInArrow(run, "row_key long, doc_id long, node long, n_shingles long, prefix array<long>, "
-                                "second array<int>, third array<int>")
+                                "second array<int>, third array<int>, "
+                                f"bits struct<{', '.join(f'b{i}: long' for i in range(BITMAP))}>")
 
 
 def _sets(docs: DataFrame, text: str, width: int) -> DataFrame:
@@ -159,47 +174,65 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     The component id is the smallest document id that links lead to. Null, empty and blank texts link
     with nothing; repeated rows link with each other; ids are integers and may be null.
 
-    Equal texts are one node. In each group of texts with a common prefix shingle one text leads, in each turn another
-    one. Every text is compared with one leader that it is not yet connected with, as long as that often finds
-    links; then all texts that are still apart are compared with each other. So a large group of near copies costs a
-    few comparisons per member.
+    Equal texts are one node. Some texts of each group with a common prefix shingle lead it, in each turn other ones.
+    Every text is compared with the leader of its largest group whose bitmap is closest, of those it is not yet
+    connected with, as long as that finds links; then all texts that are still apart are compared with each
+    other. So a large group of near copies costs a few comparisons per member.
     """
     docs = docs.select(F.xxhash64(doc_id, text).alias("row_key"), F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(text).alias("text"))
     known = stored(_with_prefixes(docs, "text", width, percent, _frequent(docs, "text", width)), "prefixes")
     found = known.where("node is not null").select(
-        "node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"))
-              .where("x <> y").select("shingle"))
+        "node", F.col("n_shingles").alias("n"), "bits", F.posexplode("prefix").alias("at", "shingle"))
+    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"))
+              .where("x <> y").select("shingle", "size"))
     groups = stored(found.join(shared, "shingle"), "prefix-groups")
+    largest = stored(groups.groupBy("node").agg(F.max(F.struct("size", "shingle", "n", "bits")).alias("x"))
+                     .select("node", "x.shingle", "x.n", "x.bits"), "largest-groups")
     similar = lambda pairs: stored(_similar(pairs, docs, known, "text", width, percent), "links")
 
+    def differing(a: str, b: str) -> Column:
+        """The least number of elements that are in one of two sets only, by their bitmaps."""
+        return sum(F.bit_count(F.col(f"{a}.bits.b{i}").bitwiseXOR(F.col(f"{b}.bits.b{i}"))) for i in range(BITMAP))
+
+    def near(a: str, b: str) -> Column:
+        """Whether the bitmaps of two sets allow a link."""
+        return (100 + percent) * differing(a, b) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
     def room(a: str, b: str) -> Column:
         """Whether a shared shingle, if it is the first that two sets share, leaves the overlap they need."""
         left = lambda x: F.col(f"{x}.n") - F.col(f"{x}.at")
         return (100 + percent) * F.least(left(a), left(b)) >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
-    links, members = None, groups.withColumn("component", F.col("node"))
-    turn, success = 0, 1.0
-    while success > WORTHWHILE:
-        leaders = members.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "at", "component")).alias("lead"))
-        pairs = stored(members.alias("own").join(leaders, "shingle")
-                       .where("own.component <> lead.component").where(room("own", "lead"))
-                       .groupBy("node").agg(F.min("lead.node").alias("lead"))
-                       .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct(),
+    def placed_in(table: DataFrame, linked: DataFrame | None) -> DataFrame:
+        if linked is None:
+            return table.withColumn("component", F.col("node"))
+        return table.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    links, linked, turn, least = None, None, 0, WORTHWHILE * largest.count() ** 0.5
+    while True:
+        own = placed_in(largest, linked)
+        order = F.xxhash64("node", F.lit(turn))
+        leaders = own.groupBy("shingle", F.pmod(order, F.lit(LEADERS)).alias("slot")).agg(
+            F.min(F.struct(order.alias("order"), "node", "n", "bits", "component")).alias("lead"))
+        distance = F.floor(20 * differing("own", "lead") / (F.col("own.n") + F.col("lead.n")))
+        pairs = stored(own.alias("own").join(leaders, "shingle")
+                       .where("own.component <> lead.component").where(near("own", "lead"))
+                       .groupBy("own.node").agg(F.min(F.struct(distance.alias("d"), "lead.order", "lead.node")).alias("x"))
+                       .select(F.least("node", "x.node").alias("a"), F.greatest("node", "x.node").alias("b")).distinct(),
                        "leader-pairs")
         more = similar(pairs)
-        success, turn = more.count() / max(1, pairs.count()), turn + 1
-        links = links.union(more) if links else more
-        members = groups.join(components(links), "node", "left").select(
-            "shingle", "node", "n", "at", F.coalesce("component", "node").alias("component"))
-        mixed = (members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .where("x <> y").select("shingle"))
-        members = stored(members.join(mixed, "shingle"), "open-groups")
+        links, turn = links.union(more) if links else more, turn + 1
+        linked = components(links)
+        if more.count() <= least:
+            break
 
+    members = placed_in(groups, linked)
+    mixed = (members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y").select("shingle"))
+    members = stored(members.join(mixed, "shingle"), "open-groups")
     pairs = (members.alias("a").join(members.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
-             .where("a.node < b.node and a.component <> b.component").where(room("a", "b"))
+             .where("a.node < b.node and a.component <> b.component").where(room("a", "b") & near("a", "b"))
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     linked = components(links.union(similar(stored(pairs, "other-pairs"))))
 
