@@ -560,16 +560,20 @@ def publish_tables(spark, source_dir):
 
 # Streams.
 def stream_patient_monitoring(spark, source_dir):
-    """Stream the event files into hourly windows; latest version of each."""
+    """Stream the event files into hourly windows; latest version of each.
+
+    Each source has one folder for its stream, so a restarted application resumes where the last stopped.
+    Run one application at a time over it.
+    """
     ensure_utc(spark)
-    work = work_dir(spark, source_dir, f"stream_patient_monitoring/{_run_id(spark)}")
+    work = work_dir(spark, source_dir, "stream_patient_monitoring")
     return run_patient_monitoring(spark, source_dir, work)
 
 
 def stream_meld_scores(spark, source_dir):
-    """Stream the lab files into current scores; one row per scored patient."""
+    """Stream the lab files into current scores; one row per scored patient. Resumes after a restart."""
     ensure_utc(spark)
-    work = work_dir(spark, source_dir, f"stream_meld_scores/{_run_id(spark)}")
+    work = work_dir(spark, source_dir, "stream_meld_scores")
     return run_meld_scores(spark, source_dir, work)
 
 
@@ -585,7 +589,10 @@ def lab_abnormal_rates(spark, source_dir):
 
 
 def stream_alerts(spark, source_dir):
-    """Stream the event files into hourly windows; the windows whose latest version raises an alert."""
+    """The monitored windows whose latest version raises an alert.
+
+    Continues the stream of `stream_patient_monitoring` instead of running one of its own.
+    """
     ensure_utc(spark)
-    work = work_dir(spark, source_dir, f"stream_alerts/{_run_id(spark)}")
+    work = work_dir(spark, source_dir, "stream_patient_monitoring")
     return run_alert_monitoring(spark, source_dir, work)

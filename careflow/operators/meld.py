@@ -95,11 +95,32 @@ def meld_inputs_asof(bronze_lab: DataFrame, items: MeldItems = MeldItems(),
     return carried.filter(complete).select("patient_id", "charttime", *ALL_INPUTS)
 
 
-def gold_meld_scores(inputs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One linear-formula score per patient from their latest complete inputs, banded Low to High."""
-    latest = (inputs.groupBy("patient_id")
-              .agg(F.max_by(F.struct(*ALL_INPUTS, "charttime"), "charttime").alias("_r"))
-              .select("patient_id", "_r.*"))
+def latest_meld_inputs(bronze_lab: DataFrame, items: MeldItems = MeldItems()) -> DataFrame:
+    """Each patient's last row of `meld_inputs_asof`, from aggregates alone.
+
+    At the last bilirubin, INR or creatinine instant the latest value of each is known; sodium is
+    the latest one up to that instant, or null.
+    """
+    ids = items.as_dict()
+    value = F.struct(F.col("charttime_parsed").alias("t"), F.col("valuenum").alias("v"))
+    rows = bronze_lab.filter(F.col("charttime_parsed").isNotNull() & F.col("patient_id").isNotNull()
+                             & F.col("valuenum").isNotNull()).select(
+        "patient_id", "itemid", "charttime_parsed", "valuenum")
+    last = (rows.filter(F.col("itemid").isin(*[ids[c] for c in SCORED_INPUTS])).groupBy("patient_id")
+            .agg(*[F.max(F.when(F.col("itemid") == ids[c], value)).alias(c) for c in SCORED_INPUTS])
+            .dropna(subset=list(SCORED_INPUTS))
+            .select("patient_id", F.greatest(*[F.col(f"{c}.t") for c in SCORED_INPUTS]).alias("charttime"),
+                    *[F.col(f"{c}.v").alias(c) for c in SCORED_INPUTS]))
+    sodium = (rows.filter(F.col("itemid") == ids["sodium"])
+              .join(last.select("patient_id", "charttime"), "patient_id")
+              .filter(F.col("charttime_parsed") <= F.col("charttime"))
+              .groupBy("patient_id").agg(F.max(value).alias("sodium")))
+    return last.join(sodium, "patient_id", "left").select(
+        "patient_id", "charttime", *SCORED_INPUTS, F.col("sodium.v").alias("sodium"))
+
+
+def gold_meld_scores(latest: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """One linear-formula score per patient from their `latest_meld_inputs`, banded Low to High."""
     score = meld_fn.meld_linear(F.col("bilirubin"), F.col("inr"), F.col("creatinine"))
     category, number = rules.meld_risk_pipeline(score)
     return latest.select(

@@ -88,7 +88,7 @@ def gold_etl(spark: SparkSession, lake: str, params: RunParams = RunParams()) ->
     silver_of = {n: read_layer(spark, layer_path(lake, "silver", n)) for n in SILVER_TABLES}
     g = {n: layer_path(lake, "gold", n) for n in GOLD_TABLES}
 
-    write_layer(meld.gold_meld_scores(meld.meld_inputs_asof(lab, params.items), params.run_ts),
+    write_layer(meld.gold_meld_scores(meld.latest_meld_inputs(lab, params.items), params.run_ts),
                 g["gold_meld_scores"])
     gold_meld = read_layer(spark, g["gold_meld_scores"])
     write_layer(gold.risk_stratification(silver_of["silver_patient_summary"], gold_meld, params.run_ts),
@@ -143,13 +143,17 @@ def _check_one_per_subject(spark: SparkSession, path: str, name: str) -> None:
 
 def semantic_model_refresh(spark: SparkSession, source_dir: str, lake: str,
                            params: RunParams = RunParams(), fmt: str = "parquet") -> DataFrame:
-    """Bronze tables and raw admissions → the five reporting-model tables keyed by subject_id."""
+    """Bronze tables and raw admissions → the five reporting-model tables keyed by subject_id.
+
+    The new tables are written aside and checked before they replace the ones in use.
+    """
     ensure_utc(spark)
     chart, lab = _read_bronze(spark, lake, params)
     item_map = read_layer(spark, layer_path(lake, "bronze", "bronze_itemid_mapping"),
                           schemas.ITEM_MAP)
     admissions = read_table(spark, source_dir, "admissions", fmt)
-    m = {n: layer_path(lake, "model", n) for n in MODEL_TABLES}
+    in_use = {n: layer_path(lake, "model", n) for n in MODEL_TABLES}
+    m = {n: layer_path(lake, "model_unchecked", n) for n in MODEL_TABLES}
     write_layer(model.patient_stays(admissions), m["patients"])
     write_layer(meld.meld_score_history(meld.meld_inputs_asof(lab, params.items)), m["meld_scores"])
     write_layer(model.lab_results(lab, item_map), m["lab_results"])
@@ -158,7 +162,9 @@ def semantic_model_refresh(spark: SparkSession, source_dir: str, lake: str,
                 m["risk_assessment"])
     for name in ONE_PER_SUBJECT:
         _check_one_per_subject(spark, m[name], name)
-    parts = [read_layer(spark, m[n]).agg(
+    for name in MODEL_TABLES:
+        write_layer(read_layer(spark, m[name]), in_use[name])
+    parts = [read_layer(spark, in_use[n]).agg(
         F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("subject_id").alias("n_subjects")) for n in MODEL_TABLES]
     out = parts[0]

@@ -61,7 +61,7 @@ class ClinicalTables:
 
     @cached_property
     def gold_meld(self) -> DataFrame:
-        return meld.gold_meld_scores(self.meld_inputs, self.params.run_ts)
+        return meld.gold_meld_scores(meld.latest_meld_inputs(self.bronze_lab, self.params.items), self.params.run_ts)
 
     @cached_property
     def stratification(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from careflow.operators.meld import carry_forward, meld_inputs_asof
+from careflow.operators.meld import carry_forward, latest_meld_inputs, meld_inputs_asof
 
 
 def _brute(rows):
@@ -90,3 +90,26 @@ def test_carry_forward_property(spark):
         assert got == _brute(rows)
 
     check()
+
+
+def test_latest_inputs_are_the_last_asof_rows(spark):
+    def t(hour):
+        return dt.datetime(2025, 3, 1, hour)
+
+    # Made-up lab rows: P1 has sodium after its last scored instant, P2 lacks INR, the others are random.
+    rows = [("P1", 810001, 1.0, t(1)), ("P1", 810001, 2.0, t(1)), ("P1", 810002, 1.1, t(2)),
+            ("P1", 810004, 140.0, t(3)), ("P1", 810003, 0.9, t(4)), ("P1", 810004, 135.0, t(5)),
+            ("P2", 810001, 1.0, t(1)), ("P2", 810003, 1.0, t(2)), (None, 810001, 1.0, t(1)), ("P1", 810001, 9.0, None)]
+    rnd = random.Random(3)
+    for i in range(400):
+        rows.append((f"R{rnd.randrange(60)}", rnd.choice([810001, 810002, 810003, 810004, 5]),
+                     rnd.choice([None, float(rnd.randrange(9))]), t(rnd.randrange(24))))
+    df = spark.createDataFrame(rows, "patient_id string, itemid long, valuenum double, charttime_parsed timestamp")
+    columns = ["patient_id", "charttime", "bilirubin", "inr", "creatinine", "sodium"]
+    got = {r[0]: tuple(r) for r in latest_meld_inputs(df).select(columns).collect()}
+    assert got["P1"] == ("P1", t(4), 2.0, 1.1, 0.9, 140.0) and "P2" not in got
+    last = {}
+    for r in sorted(meld_inputs_asof(df).select(columns).collect(), key=lambda r: r[:2]):
+        last[r[0]] = tuple(r)
+    assert got == last
+    assert "Window" not in latest_meld_inputs(df)._jdf.queryExecution().optimizedPlan().toString()

@@ -92,6 +92,20 @@ def test_model_refresh_fails_on_repeated_subject(spark, scratch):
         jobs._check_one_per_subject(spark, path, "patients")
 
 
+def test_failed_model_refresh_keeps_the_tables_in_use(spark, small_dir, scratch, monkeypatch):
+    lake = f"{scratch}/kept_model"
+    jobs.bronze_etl(spark, small_dir, lake)
+    path = layer_path(lake, "model", "patients")
+    spark.createDataFrame([(7,)], "subject_id long").write.parquet(path)
+
+    def refuse(*args):
+        raise ValueError("repeated subject")
+    monkeypatch.setattr(jobs, "_check_one_per_subject", refuse)
+    with pytest.raises(ValueError):
+        jobs.semantic_model_refresh(spark, small_dir, lake)
+    assert [r.subject_id for r in spark.read.parquet(path).collect()] == [7]
+
+
 def test_publish_tables(spark, small_dir, lake):
     jobs.semantic_model_refresh(spark, small_dir, lake).collect()
     out = {(r.namespace, r.table_name): r.n_rows for r in jobs.publish_tables(spark, lake).collect()}
