@@ -188,9 +188,8 @@ def admission_calendar(patients: DataFrame) -> DataFrame:
 
 def risk_distribution_percent(scores: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Score rows per category over all score rows; a category filter applies after the share."""
-    total = scores.agg(F.count(F.lit(1))).scalar()
     out = (scores.groupBy("risk_category").agg(F.count(F.lit(1)).alias("n_rows"))
-           .withColumn("share", F.col("n_rows") / total))
+           .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())))
     if categories is not None:
         out = out.filter(F.col("risk_category").isin(*categories))
     return out
