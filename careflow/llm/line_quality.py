@@ -68,51 +68,57 @@ def _row_key(doc_id: str, text: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(text))
 
 
-def depleted_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                       host: str = "source", max_docs: int = 20, min_variety: float = 0.5,
-                       min_left: float = 0.2) -> DataFrame:
-    """Documents of which little is left once their host's boilerplate lines are removed.
+def _line_hashes(text: Column, host: Column) -> Column:
+    """For each line of a text, its hash within the host and its length, once case, digits and spacing are evened out."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", "0"),
+                             r"[\x20\x09\x0B-\x0D]+", " ")
+    return F.transform(F.transform(F.split(plain, "\n"), F.trim), lambda x: F.struct(
+        F.xxhash64(host, x).alias("line"), F.char_length(x).alias("chars")))
+
+
+def boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+                max_docs: int = 20) -> DataFrame:
+    """The documents that hold boilerplate lines of their host: row_key, chars, removed_chars and lines.
 
     Lines are compared in lower case with digits and spacing evened out. A line is boilerplate when more
-    than `max_docs` documents of the host hold it and these differ: at least `min_variety` of them, and
-    more than `max_docs`, open or close in their own way. Copies of one document therefore do not
-    turn its lines into boilerplate. Returns row_key, chars, removed_chars of the documents that
-    keep less than `min_left` of the characters of their distinct lines.
+    than `max_docs` different documents of the host hold it. Documents are told apart by their rare lines:
+    those that no more than `max_docs` different sets of lines hold; documents without any, by all
+    their lines. So copies count once, even below changing menus. `chars` and `removed_chars` count
+    distinct lines; `lines` has the hashes of the boilerplate lines.
     """
-    plain = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[0-9]+", "0"),
-                             r"[\x20\x09\x0B-\x0D]+", " ")
-    lines = docs.select(
-        _row_key(doc_id, text).alias("row_key"), F.col(host).alias("host"),
-        F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda x: x != "").alias("lines"))
-    lines = lines.select(
-        "row_key", F.xxhash64(F.get("lines", F.lit(0)), F.element_at(F.concat(F.array(F.lit("")), "lines"), -1))
-        .alias("frame"),
-        F.explode(F.transform("lines", lambda x: F.struct(F.xxhash64("host", x).alias("line"),
-                                                          F.char_length(x).alias("chars")))).alias("x"))
-    # one struct, so that both uses below read the same columns and share one exchange
-    held = lines.groupBy(F.col("x.line").alias("line"), "row_key").agg(
-        F.max(F.struct("frame", "x.chars")).alias("x"))
-    common = (held.groupBy("line", F.col("x.frame").alias("frame")).agg(F.count("*").alias("n"))
-              .groupBy("line").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_frames"))
-              .where((F.col("n_frames") > max_docs) & (F.col("n_frames") >= min_variety * F.col("n_docs")))
-              .select("line", F.lit(True).alias("common")))
-    return (held.join(common, "line", "left").groupBy("row_key")
-            .agg(F.sum("x.chars").alias("chars"),
-                 F.sum(F.when(F.col("common"), F.col("x.chars")).otherwise(0)).alias("removed_chars"))
-            .where(F.col("chars") - F.col("removed_chars") < min_left * F.col("chars")))
+    found = F.filter(_line_hashes(F.col(text), F.col(host)), lambda x: x["chars"] > 0)
+    lines = docs.select(_row_key(doc_id, text).alias("row_key"), F.array_distinct(found).alias("lines"))
+    joint = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x["line"]))
+    chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["chars"])
+    held = lines.select("row_key", joint(F.col("lines")).alias("content"), chars(F.col("lines")).alias("chars"),
+                        F.explode("lines").alias("x"))
+
+    def shared(held: DataFrame, content: str) -> DataFrame:
+        """Lines that more than `max_docs` different contents hold."""
+        return (held.select(F.col("x.line").alias("line"), content).distinct().groupBy("line").count()
+                .where(F.col("count") > max_docs).select("line"))
+
+    common = (held.join(shared(held, "content"), F.col("x.line") == F.col("line"), "left_semi")
+              .groupBy("row_key", "content", "chars").agg(F.collect_set("x").alias("lines")))
+    rare = F.col("content").bitwiseXOR(joint(F.col("lines")))
+    common = common.select("row_key", "chars", F.when(rare != 0, rare).otherwise(F.col("content")).alias("rare"),
+                           F.explode("lines").alias("x"))
+    return (common.join(shared(common, "rare"), F.col("x.line") == F.col("line"), "left_semi")
+            .groupBy("row_key", "chars").agg(F.sum("x.chars").alias("removed_chars"), F.collect_list("x.line").alias("lines")))
 
 
 def quality_verdicts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                     min_words: int = 50, max_repeated: int = 50, **limits) -> DataFrame:
+                     min_words: int = 50, max_repeated: int = 50, min_left: float = 0.2, **limits) -> DataFrame:
     """One row per document: its text statistics and whether it is kept.
 
     A document fails its own statistics with fewer than `min_words` words, or with more than
-    `max_repeated` percent of its words in repeated three-word windows. It also goes when
-    `depleted_documents` (which takes `limits`) lists it. Null texts count as empty, so they fail; a null
-    host is a host of its own; a repeated row counts as a document as often as it stands; other
-    columns are ignored; an empty table gives an empty result.
+    `max_repeated` percent of its words in repeated three-word windows. It also goes when less than
+    `min_left` of the characters of its distinct lines is left without `boilerplate` (which takes
+    `limits`). Null texts count as empty, so they fail; a null host is a host of its own; other columns
+    are ignored; an empty table gives an empty result.
     """
-    gone = (depleted_documents(docs, doc_id=doc_id, text=text, host=host, **limits)
+    gone = (boilerplate(docs, doc_id=doc_id, text=text, host=host, **limits)
+            .where(F.col("chars") - F.col("removed_chars") < min_left * F.col("chars"))
             .select("row_key", F.lit(True).alias("depleted")))
     stats = with_statistics(docs, text, F.col(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("row_key"))
     failed = ((F.col("n_words") < min_words)
