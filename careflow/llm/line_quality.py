@@ -107,30 +107,40 @@ def boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
             .groupBy("row_key", "chars").agg(F.sum("x.chars").alias("removed_chars"), F.collect_list("x.line").alias("lines")))
 
 
-def quality_verdicts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                     min_words: int = 50, max_repeated: int = 50, min_left: float = 0.2, **limits) -> DataFrame:
-    """One row per document: its text statistics and whether it is kept.
-
-    A document fails its own statistics with fewer than `min_words` words, or with more than
-    `max_repeated` percent of its words in repeated three-word windows. It also goes when less than
-    `min_left` of the characters of its distinct lines is left without `boilerplate` (which takes
-    `limits`). Null texts count as empty, so they fail; a null host is a host of its own; other columns
-    are ignored; an empty table gives an empty result.
-    """
-    gone = (boilerplate(docs, doc_id=doc_id, text=text, host=host, **limits)
-            .where(F.col("chars") - F.col("removed_chars") < min_left * F.col("chars"))
-            .select("row_key", F.lit(True).alias("depleted")))
-    stats = with_statistics(docs, text, F.col(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("row_key"))
+def _judged(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+            min_words: int = 50, max_repeated: int = 50, min_left: float = 0.2, **limits) -> DataFrame:
+    """The documents as `row`, their statistics and verdicts, and `text` without boilerplate lines."""
+    found = (boilerplate(docs, doc_id=doc_id, text=text, host=host, **limits)
+             .select("row_key", "lines", (F.col("chars") - F.col("removed_chars") < min_left * F.col("chars"))
+                     .alias("depleted")))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
-    return (stats.withColumn("base_failed", failed).join(gone, "row_key", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", (~F.col("base_failed") & F.col("depleted").isNull()).alias("kept"),
-                    F.coalesce("depleted", F.lit(False)).alias("depleted"), "row_key"))
+    own = F.col("row").getField(text)
+    left = let(_line_hashes(own, F.col("row").getField(host)), lambda marks: F.filter(
+        F.split(own, "\n"), lambda _, i: ~F.array_contains("lines", F.get(marks, i)["line"])))
+    return (with_statistics(docs, text, row, _row_key(doc_id, text).alias("row_key"))
+            .withColumn("base_failed", failed).join(found, "row_key", "left")
+            .withColumn("depleted", F.coalesce("depleted", F.lit(False)))
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
+            .withColumn("text", F.when(F.col("lines").isNull(), own).otherwise(F.array_join(left, "\n"))))
+
+
+def quality_verdicts(docs: DataFrame, *, doc_id: str = "doc_id", **params) -> DataFrame:
+    """One row per document: its text statistics, whether it is kept, and its text without boilerplate lines.
+
+    A document fails its own statistics with fewer than `min_words` (50) words, or with more than
+    `max_repeated` (50) percent of its words in repeated three-word windows. It also goes when less than
+    `min_left` (0.2) of the characters of its distinct lines is left without `boilerplate` (which takes
+    `max_docs`). Statistics are those of the whole text. Null texts count as empty, so they fail; a null
+    host is a host of its own; other columns are ignored; an empty table gives an empty result.
+    """
+    return _judged(docs, doc_id=doc_id, **params).select(
+        F.col("row").getField(doc_id).alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept", "depleted", "text", "row_key")
 
 
-def keep_good(docs: DataFrame, **params) -> DataFrame:
-    """The documents, with all their columns, that `quality_verdicts` keeps."""
-    doc_id, text = params.get("doc_id", "doc_id"), params.get("text", "text")
-    verdicts = quality_verdicts(docs, **params).where("not kept").select(F.col("row_key").alias("_rejected"))
-    return docs.join(verdicts, _row_key(doc_id, text) == F.col("_rejected"), "left_anti").select(docs.columns)
+def keep_good(docs: DataFrame, *, text: str = "text", **params) -> DataFrame:
+    """The documents that `quality_verdicts` keeps, without boilerplate lines and with all other columns as they are."""
+    return _judged(docs, text=text, **params).where("kept").select(
+        *(F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -11,7 +11,7 @@ from careflow.llm.storage import documents, lookup
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text statistics of every document and whether the quality rules keep it."""
+    """Text statistics of every document, whether the quality rules keep it, and its text without boilerplate."""
     return line_quality.quality_verdicts(documents(spark, source_dir)).drop("row_key")
 
 

@@ -31,3 +31,12 @@ def test_copies_below_changing_menus_count_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = line_quality.boilerplate(docs).collect()
     assert len(found) == 330 and {r.removed_chars for r in found} == {len(words(0, 9))}
+
+
+def test_kept_documents_lose_their_boilerplate_lines_only(spark):
+    full, thin, copies = pages()
+    docs = spark.createDataFrame(full + copies, "doc_id long, text string, source string").selectExpr("*", "doc_id + 1 as kept")
+    good = line_quality.keep_good(docs)
+    assert good.columns == docs.columns
+    expected = [(i, words(i), "a", i + 1) for i, *_ in full] + [(*row, row[0] + 1) for row in copies]
+    assert sorted(map(tuple, good.collect())) == expected
