@@ -1,14 +1,13 @@
 """How much better a target domain's language model predicts a document than a background model.
 
-Both are bigram models of the same form over one shared vocabulary. Words and word pairs are counted in
-tables of fixed size, addressed by hash: every document counts, rare words may share a slot, and the
-tables fit a broadcast however large the corpus is.
+Both are bigram models of the same form over one shared vocabulary. Every word and every pair of words has a
+count of its own, in stored tables that grow with the corpus. Losses of the most frequent pairs are
+broadcast; documents are joined to the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,105 +15,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm import arrays
+from careflow.llm.storage import lookup, stored
 
-SLICES = 1024  # pieces in which tasks hand over their tables
+FREQUENT = 1 << 20  # pairs whose losses are broadcast; the result does not depend on it
+PAIR_WEIGHT = 0.6  # of the pair estimate; the rest is the single word's
+_START = np.uint64(0x9FB21C651E98DF25)  # stands before a text's first word
 
 
-@dataclass(frozen=True)
-class Models:
-    """Counts of both models, rows 0 (background) and 1 (target)."""
-
-    words: np.ndarray  # 2 x slots
-    pairs: np.ndarray  # 2 x slots
-    weight: float = 0.6  # of the pair estimate; the rest is the single word's
-
-    def losses(self, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word under both models (2 x words); `before` is -1 at a text's start."""
-        vocabulary = np.count_nonzero(self.words.any(axis=0)) + 1
-        out = np.empty((2, len(word)))
-        for i in (0, 1):
-            single = (self.words[i][word] + 1.0) / (self.words[i].sum(dtype=np.int64) + vocabulary)
-            context = np.where(before >= 0, self.words[i][before], 0)
-            follows = self.pairs[i][pair] / np.maximum(context, 1)
-            out[i] = -np.log(np.where(context > 0, self.weight * np.minimum(follows, 1) + (1 - self.weight) * single, single))
-        return out
-
-
-def _slots(column: pa.Array, word_bits: int, pair_bits: int):
-    """Rows, word slots, pair slots (of each word with the one before) and the slot before, or -1."""
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash, word and the word before of each pair; a text's first word follows `_START`."""
     w = arrays.words(column, lower=True, marks=False)
-    word = (w.hashes >> np.uint64(64 - word_bits)).astype(np.int64)
-    before, pair = np.full(len(word), -1), np.zeros(len(word), np.int64)
+    before = np.full(len(w.hashes), _START)
     inner = np.flatnonzero(w.rows[1:] == w.rows[:-1]) + 1
-    before[inner] = word[inner - 1]
-    both = arrays.mixed(w.hashes[inner - 1] * np.uint64(0x9E3779B97F4A7C15) + w.hashes[inner])
-    pair[inner] = (both >> np.uint64(64 - pair_bits)).astype(np.int64)
-    return w.rows, word, pair, before
+    before[inner] = w.hashes[inner - 1]
+    return w.rows, arrays.mixed(before * np.uint64(0x9E3779B97F4A7C15) + w.hashes), w.hashes, before
 
 
-def count_words(docs: DataFrame, target: Column, *, text: str = "text", word_bits: int = 20,
-                pair_bits: int = 22) -> Models:
-    """Both models' tables: the background from all documents, the target from those where `target` is true."""
-    sizes = (1 << word_bits, 1 << pair_bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [np.zeros((2, size), np.uint32) for size in sizes]
+def count_pairs(docs: DataFrame, target: Column, *, text: str = "text") -> DataFrame:
+    """pair, word, before, n0 (its count in all documents) and n1 (in those where `target` is true)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(held):
+            pair, word, before, chosen = map(np.concatenate, zip(*held))
+            found, first, place = np.unique(pair, return_index=True, return_inverse=True)
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(x.view(np.int64)) for x in (found, word[first], before[first])),
+                 pa.array(np.bincount(place, minlength=len(found)), pa.int64()),
+                 pa.array(np.bincount(place, chosen, len(found)).astype(np.int64))],
+                names=["pair", "word", "before", "n0", "n1"])
+        held = []
         for chunk in arrays.chunks(batches, "text"):
-            rows, word, pair, before = _slots(chunk.column(0), word_bits, pair_bits)
-            chosen = chunk.column(1).to_numpy(zero_copy_only=False).astype(bool)[rows]
-            for i, which in enumerate((slice(None), chosen)):
-                np.add.at(tables[0][i], word[which], 1)
-                np.add.at(tables[1][i], pair[which][before[which] >= 0], 1)
-        parts = [np.split(t, SLICES, axis=1) for t in tables]
-        for i in range(0, SLICES, 64):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(i, i + 64), pa.int32()),
-                 pa.array([b"".join(p[j].tobytes() for p in parts) for j in range(i, i + 64)], pa.binary())],
-                names=["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(*batch.to_pydict().values()):
-                part = np.frombuffer(counts, np.uint32)
-                total[i] = total[i] + part if i in total else part.astype(np.uint64)
-        for i, counts in total.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([counts.tobytes()], pa.binary())],
-                                             names=["slice", "counts"])
+            rows, *found = _pairs(chunk.column(0))
+            held.append((*found, chunk.column(1).to_numpy(zero_copy_only=False).astype(bool)[rows]))
+            if sum(len(x[0]) for x in held) > 1 << 20:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
 
     rows = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    found = (rows.mapInArrow(count, "slice int, counts binary").repartition("slice")
-             .mapInArrow(add, "slice int, counts binary").collect())
-    parts = [np.frombuffer(r.counts, np.uint64) for r in sorted(found, key=lambda r: r.slice)]
-    at = 2 * sizes[0] // SLICES
-    join = lambda pieces, size: (np.concatenate([p.reshape(2, -1) for p in pieces], axis=1) if pieces
-                                 else np.zeros((2, size))).astype(np.float32)
-    return Models(join([p[:at] for p in parts], sizes[0]), join([p[at:] for p in parts], sizes[1]))
+    return (rows.mapInArrow(run, "pair long, word long, before long, n0 long, n1 long").groupBy("pair")
+            .agg(F.min("word").alias("word"), F.min("before").alias("before"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """pair, n0, and its negative log probability under the background model (loss0) and the target model (loss1)."""
+    words = stored(pairs.groupBy("word").agg(F.sum("n0").alias("w0"), F.sum("n1").alias("w1")), "word-counts")
+    size = words.agg(F.count("*").alias("words"), F.sum("w0").alias("w0"), F.sum("w1").alias("w1")).first()
+    context = words.select(F.col("word").alias("before"), F.col("w0").alias("c0"), F.col("w1").alias("c1"))
+
+    def loss(i: int) -> Column:
+        single = (F.col(f"w{i}") + 1.0) / F.lit(float((size[f"w{i}"] or 0) + size.words + 1))
+        follows = F.least(F.col(f"n{i}") / F.col(f"c{i}"), F.lit(1.0))
+        return -F.log(F.when(F.col(f"c{i}") > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * single).otherwise(single))
+
+    return (pairs.join(lookup(words), "word").join(lookup(context), "before", "left")
+            .select("pair", "n0", loss(0).alias("loss0"), loss(1).alias("loss1")))
+
+
+def _split(losses: DataFrame, frequent: int) -> tuple[tuple[np.ndarray, ...], DataFrame]:
+    """At most `frequent` of the most frequent pairs, sorted, with their losses; and the table of all others."""
+    level = F.floor(4 * F.log2("n0"))
+    held, least = 0, None
+    for r in sorted(losses.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > frequent:
+            break
+        least = r.level
+    if least is None:
+        return (np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)), losses
+    table = losses.where(level >= least).select("pair", "loss0", "loss1").toArrow()
+    pair, *known = (table[c].to_numpy() for c in table.column_names)
+    order = np.argsort(pair.view(np.uint64))
+    return (pair.view(np.uint64)[order], *(x[order] for x in known)), losses.where(level < least)
 
 
 def loss_differences(docs: DataFrame, target: Column, *, doc_id: str = "doc_id", text: str = "text",
-                     word_bits: int = 20, pair_bits: int = 22) -> DataFrame:
+                     frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_words, target_loss, background_loss and difference (target minus background) per document.
 
     Losses are means over a document's words, in nats; the lower the difference, the closer the document is to
     the target. Texts without words, null ones too, have null losses. A null `target` counts as
     false; repeated rows are counted and returned as often as they stand.
     """
-    known = docs.sparkSession.sparkContext.broadcast(
-        count_words(docs, target, text=text, word_bits=word_bits, pair_bits=pair_bits))
+    losses = stored(pair_losses(stored(count_pairs(docs, target, text=text), "pair-counts")), "pair-losses")
+    common, others = _split(losses, frequent)
+    known = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, *known_losses = known.value
         for chunk in arrays.chunks(batches, "text"):
-            rows, *slots = _slots(chunk.column(1), word_bits, pair_bits)
-            losses = known.value.losses(slots[0], slots[1], slots[2])
-            n = np.bincount(rows, minlength=chunk.num_rows)
-            means = [np.bincount(rows, loss, chunk.num_rows) / np.maximum(n, 1) for loss in losses]
-            none = n == 0
+            rows, pair, *_ = _pairs(chunk.column(1))
+            at = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
+            seen = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)
+            sums = [np.bincount(rows[seen], x[at[seen]], chunk.num_rows).astype(float) for x in known_losses]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(rows[~seen], minlength=chunk.num_rows))])
             yield pa.RecordBatch.from_arrays(
-                [chunk.column(0), pa.array(n, pa.int64()), pa.array(means[1], mask=none), pa.array(means[0], mask=none),
-                 pa.array(means[1] - means[0], mask=none)],
-                names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+                [chunk.column(0), pa.array(np.bincount(rows, minlength=chunk.num_rows), pa.int64()), *map(pa.array, sums),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pair[~seen].view(np.int64)))],
+                names=["doc_id", "n_words", "sum0", "sum1", "pairs"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
-                                "target_loss double, background_loss double, difference double")
+    parts = stored(rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_words long, "
+                                        "sum0 double, sum1 double, pairs array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "document-pairs")
+    rest = (parts.select("row", F.explode("pairs").alias("pair")).join(others, "pair")
+            .groupBy("row").agg(F.sum("loss0").alias("rest0"), F.sum("loss1").alias("rest1")))
+    mean = lambda i: F.when(F.col("n_words") > 0, (F.col(f"sum{i}") + F.coalesce(f"rest{i}", F.lit(0.0))) / F.col("n_words"))
+    return (parts.drop("pairs").join(rest, "row", "left")
+            .select("doc_id", "n_words", mean(1).alias("target_loss"), mean(0).alias("background_loss"))
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

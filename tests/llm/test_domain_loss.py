@@ -40,3 +40,20 @@ def test_odd_rows(spark):
     rows = domain_loss.loss_differences(docs, F.lit(None).cast("boolean")).collect()
     assert sorted((r.n_words, r.difference is None) for r in rows) == [(0, True), (0, True), (1, False), (1, False)]
     assert domain_loss.loss_differences(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_every_pair_of_a_large_vocabulary_has_its_own_count(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.expr(
+        "array_join(transform(sequence(1, 1000), i -> concat('w', id * 1000 + i)), ' ')").alias("text"))
+    pairs = domain_loss.count_pairs(docs, F.lit(False))
+    assert tuple(pairs.agg(F.count("*"), F.max("n0"), F.max("n1")).first()) == (5_000_000, 1, 0)
+
+
+def test_losses_do_not_depend_on_what_is_broadcast(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice("abcdefgh") for _ in range(i))) for i in range(40)],
+                                 "doc_id long, text string")
+    whole, some, none = ([tuple(r) for r in domain_loss.loss_differences(docs, F.col("doc_id") % 2 == 0, frequent=n)
+                          .orderBy("doc_id").collect()] for n in (1 << 20, 20, 0))
+    for a, b, c in zip(whole, some, none, strict=True):
+        assert (a == pytest.approx(b) and a == pytest.approx(c)) if a[1] else a == b == c
