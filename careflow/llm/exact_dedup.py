@@ -170,9 +170,11 @@ def exact_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
 
 
 def keep_first_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **params) -> DataFrame:
-    """The documents, with all their columns, without later copies. Rows repeated as a whole stay once."""
+    """The documents, with all their columns, without later copies. Of rows with the same id and text
+    one stays."""
     gone = (exact_duplicates(docs, doc_id=doc_id, text=text, **params).where("not kept")
             .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    left = docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_id"))
-                     & (F.sha2(normalised(text), 256) == F.col("_sha")), "left_anti")
-    return left.select(docs.columns)
+    own = F.sha2(normalised(text), 256)
+    left = docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_id")) & (own == F.col("_sha")), "left_anti")
+    return (left.withColumns({"_id": F.col(doc_id), "_sha": own}).dropDuplicates(["_id", "_sha"])
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))

@@ -40,4 +40,4 @@ def test_kept_documents_hold_each_text_once(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").selectExpr("*", "doc_id + 1 as extra")
     kept = exact_dedup.keep_first_copies(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 7, 9, 10, 11}
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 7, 9, 10, 11]
