@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from careflow.llm import arrays
 
 SLOT_BITS = 18
+START = 12.0  # squared deviations from chance at which a term's weight starts from half of its own log odds
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,7 @@ class Training:
     rate: float = 0.2
     decay: float = 1e-5
     balance: float = 1.0  # how far the rarer label's documents make up for their number, 0 to 1
-    min_docs: int = 3  # terms in fewer documents are left out ...
-    min_signal: float = 6.0  # ... as are those whose share of labels is this close to chance (in deviations)
-    common: float = 0.3  # ... unless so large a share of documents has them
+    min_docs: int = 3  # terms in fewer documents are left out
     seed: int = 3
 
 
@@ -61,12 +60,11 @@ def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray, t: Training = Training()) -> Model:
     """Fit by gradient steps of a size that adapts to each parameter, over batches of shuffled documents."""
-    size, n = 1 << SLOT_BITS, max(1, len(labels))
+    size = 1 << SLOT_BITS
     mean = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
     docs = np.bincount(slots, minlength=size)
     labelled = np.bincount(slots, labels[rows], size)
-    signal = (labelled - docs * mean) / np.sqrt(docs * mean * (1 - mean) + 1e-9)
-    used = np.flatnonzero((docs >= t.min_docs) & ((np.abs(signal) >= t.min_signal) | (docs >= t.common * n)))
+    used = np.flatnonzero(docs >= t.min_docs)
     number = np.full(size, -1)
     number[used] = np.arange(len(used))
     kept = number[slots] >= 0
@@ -75,11 +73,13 @@ def fit(rows: np.ndarray, slots: np.ndarray, labels: np.ndarray, t: Training = T
     rng = np.random.Generator(np.random.PCG64(t.seed))
     w, v = np.zeros(len(used) + 1), rng.normal(0, 0.01, (len(used), t.factors))
     w[-1] = np.log(mean / (1 - mean))
-    # start from what each telling term says on its own, so that rare ones count from the first step
+    # start from what each term says on its own, the less the closer to chance, so that rare telling ones count at once
+    signal = (labelled - docs * mean) ** 2 / (docs * mean * (1 - mean) + 1e-9)
     odds = np.log((labelled + mean) / (docs - labelled + 1 - mean)) - w[-1]
-    w[:-1] = np.where(np.abs(signal) >= t.min_signal, odds, 0)[used]
+    w[:-1] = (odds * signal**2 / (signal**2 + START**2))[used]
     weight = np.where(labels > 0.5, 0.5 / mean, 0.5 / (1 - mean)) ** t.balance
-    seen_w, seen_v = np.full_like(w, 1e-6), np.full_like(v, 1e-6)
+    # large enough that a weak term's few documents move it little
+    seen_w, seen_v = np.full_like(w, 0.1), np.full_like(v, 1e-3)
     for _ in range(t.epochs):
         order = rng.permutation(len(labels))
         for batch in np.array_split(order, max(1, len(order) // 500)):

@@ -23,6 +23,19 @@ def test_pairs_of_terms_that_no_single_weight_can_tell():
     assert np.mean((model.scores(rows, slots + 1, 4000) > 0.5) == labels) > 0.95
 
 
+def test_pairs_of_rare_terms_that_tell_nothing_singly():
+    # made-up terms among others: slots 1 and 2 are each in 400 of 8000 documents, half of them labelled 1 as in the
+    # rest, but every document with both has label 1 and none with only one of them
+    rng, n = np.random.default_rng(3), 8000
+    labels = (rng.random(n) < 0.5).astype(float)
+    labels[:600] = np.repeat([0, 1, 0], 200)
+    rows = np.concatenate([np.arange(400), np.arange(200, 600), np.repeat(np.arange(n), 20)])
+    slots = np.concatenate([np.repeat([1, 2], 400), rng.integers(10, 2000, 20 * n)])
+    rows, slots = np.unique(np.stack([rows, slots]), axis=1)
+    scores = toxicity.fit(rows, slots, labels).scores(rows, slots, n)[:600]
+    assert np.mean((scores > 0.5) == labels[:600]) > 0.95
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (9, None)], "doc_id long, toxic int")
