@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careflow.config import RunParams
 from careflow.operators import cohort as cohort_ops
 from careflow.operators import gold as gold_ops
-from careflow.operators import measures, quality, questions, security
+from careflow.operators import board, census, dashboard, measures, quality, questions, security, timeline
 from careflow.operators.prediction import meld_score_prediction as predict_meld_scores
 from careflow.plans import jobs
 from careflow.session import ensure_utc, work_dir
@@ -27,6 +27,7 @@ from careflow.streaming.monitoring import run_alert_monitoring, run_patient_moni
 from careflow.tables import ClinicalTables
 
 MARCH_2025 = (dt.date(2025, 3, 1), dt.date(2025, 3, 31))
+FIRST_DAY = dt.date(2025, 1, 1)
 OWN_ROWS_USER = "P10000042"
 
 
@@ -153,7 +154,8 @@ def layer_profile(spark, source_dir):
         "gold_patient_profiles": t.profiles,
         "gold_clinical_decision_support": t.decision_support,
         "gold_summary_statistics": t.summary_statistics,
-    })
+    }, same_rows={"gold_risk_stratification": "silver_patient_summary", "gold_patient_profiles": "silver_patient_summary",
+                  "gold_clinical_decision_support": "silver_combined_measurements"})
 
 
 def quality_gates(spark, source_dir):
@@ -301,7 +303,7 @@ def dashboard_slice(spark, source_dir):
 def model_filter_propagation(spark, source_dir):
     """Score rows of patients whose stay is Severe, each once."""
     t = _t(spark, source_dir)
-    return measures.model_filter_propagation(t.meld_history, t.patients, "Severe")
+    return measures.model_filter_propagation(t.meld_history, t.patients, F.col("icu_severity") == "Severe")
 
 
 def meld_alerts(spark, source_dir):
@@ -558,6 +560,72 @@ def publish_tables(spark, source_dir):
     return jobs.publish_tables(spark, lake)
 
 
+def model_extract(spark, source_dir):
+    """Write the model tables of severe, complex and deteriorating patients alone; rows and subjects of each."""
+    return jobs.model_extract(spark, source_dir, _lake(spark, source_dir, "model_extract"), {
+        "patients": "icu_severity = 'Severe'", "clinical_indicators": "clinical_complexity = 'High'",
+        "risk_assessment": "risk_trend = 'Deteriorating'"}, name="severe-complex-deteriorating")
+
+
+def quarantine_events(spark, source_dir):
+    """Set raw events that break a quality rule aside, with the rules they break."""
+    return jobs.quarantine_events(spark, source_dir, _lake(spark, source_dir, "quarantine_events"))
+
+
+def meld_score_backfill(spark, source_dir):
+    """Score every past night from the results stored by then, into a table that keeps all nights."""
+    return jobs.meld_score_backfill(spark, source_dir, _lake(spark, source_dir, "meld_score_backfill"),
+                                    FIRST_DAY + dt.timedelta(days=1), RunParams().run_ts.date())
+
+
+# Dashboards and patient courses.
+def filtered_dashboard(spark, source_dir):
+    """The dashboards' tile measures for every choice of period, risk categories and ICU severities."""
+    t = _t(spark, source_dir)
+    return dashboard.filtered_dashboard(t.patients, t.meld_history, t.risk_assessment, t.clinical_indicators, t.params.as_of)
+
+
+def icu_census(spark, source_dir):
+    """Patients present per hospital and day, with admissions, discharges and their MELD risk."""
+    t = _t(spark, source_dir)
+    return census.icu_census(t.raw("admissions"), t.meld_history, FIRST_DAY, t.params.as_of)
+
+
+def patient_risk_timeline(spark, source_dir):
+    """The successive spells that each patient spent in one risk category."""
+    return timeline.patient_risk_timeline(_t(spark, source_dir).meld_history)
+
+
+def meld_score_drivers(spark, source_dir):
+    """How much bilirubin, INR and creatinine added to the change of each patient's score."""
+    return timeline.meld_score_drivers(_t(spark, source_dir).meld_history)
+
+
+def patient_monitoring_board(spark, source_dir):
+    """Every patient now in the unit with current score, trend, monitoring frequency and the day's alerts."""
+    t = _t(spark, source_dir)
+    present = t.patients.where("discharge_date IS NULL")
+    their = t.for_patients(present)
+    return board.patient_monitoring_board(present, their.meld_history, their.risk_assessment, their.stratification,
+                                          their.combined, t.params.as_of)
+
+
+def score_risk_points(spark, source_dir):
+    """MELD score against risk score, a point per scored patient."""
+    return measures.score_risk_points(_t(spark, source_dir).gold_meld)
+
+
+def failed_questions(spark, source_dir):
+    """Questions that the app failed to answer, however they were typed."""
+    return questions.failed_questions(_t(spark, source_dir).question_log)
+
+
+def access_violations(spark, source_dir):
+    """Users who asked for tables that row security hides from them."""
+    t = _t(spark, source_dir)
+    return questions.access_violations(t.question_log, security.hidden_tables(t.raw("users"), t.question_log))
+
+
 # Streams.
 def stream_patient_monitoring(spark, source_dir):
     """Stream the event files into hourly windows; latest version of each.

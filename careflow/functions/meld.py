@@ -28,14 +28,19 @@ def meld_linear(bilirubin: Column, inr: Column, creatinine: Column) -> Column:
     return bilirubin * b + inr * i + creatinine * c + F.lit(MELD_CONSTANT)
 
 
+def log_terms(bilirubin: Column, inr: Column, creatinine: Column,
+              bounds: MeldBounds = MeldBounds()) -> tuple[Column, Column, Column]:
+    """What each clamped input adds to the log-form score."""
+    b, i, c = MELD_COEFFICIENTS
+    return (F.log(clamp(bilirubin, *bounds.bilirubin)) * b, F.log(clamp(inr, *bounds.inr)) * i,
+            F.log(clamp(creatinine, *bounds.creatinine)) * c)
+
+
 def meld_log(bilirubin: Column, inr: Column, creatinine: Column,
              bounds: MeldBounds = MeldBounds(), digits: int | None = 6) -> Column:
     """3.78·ln(bilirubin) + 11.2·ln(INR) + 9.57·ln(creatinine) + 6.43 on clamped inputs."""
-    b, i, c = MELD_COEFFICIENTS
-    score = (F.log(clamp(bilirubin, *bounds.bilirubin)) * b
-             + F.log(clamp(inr, *bounds.inr)) * i
-             + F.log(clamp(creatinine, *bounds.creatinine)) * c
-             + F.lit(MELD_CONSTANT))
+    b, i, c = log_terms(bilirubin, inr, creatinine, bounds)
+    score = b + i + c + F.lit(MELD_CONSTANT)
     return F.round(score, digits) if digits is not None else score
 
 

@@ -19,6 +19,12 @@ def strip_white_space(text: Column) -> Column:
     return F.regexp_replace(text, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
+def question_key(text: Column) -> Column:
+    """A question as it counts for comparison: small letters, single spaces, none at the ends. A byte-order mark,
+    accents and punctuation stay."""
+    return F.btrim(F.regexp_replace(F.lower(text), f"{WHITE_SPACE_CLASS}+", " "), F.lit(" "))
+
+
 # Intent patterns of the cohort analytics app, in priority order.  Search is unanchored.
 REGEX_INTENTS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("average_score", ("average.*meld.*score", "mean.*meld.*score", "calculate.*average.*meld")),

@@ -44,18 +44,15 @@ def lineage_stamp(df: DataFrame, data_type: str, run_ts: dt.datetime | None = No
 def _bronze(events: DataFrame, raw_columns: tuple[str, ...], data_type: str,
             quality: Column, run_ts: dt.datetime) -> DataFrame:
     charttime_parsed = parse_event_time(F.col("charttime"))
-    return valid_measurements(events).select(
-        *[F.col(c) for c in raw_columns],
-        F.lit(data_type).alias("data_type"),
-        timestamp_literal(run_ts).alias("etl_timestamp"),
-        quality.alias("data_quality_score"),
-        charttime_parsed.alias("charttime_parsed"),
-        parse_event_time(F.col("storetime")).alias("storetime_parsed"),
-        rules.value_category(F.col("valuenum")).alias("value_category"),
-        F.to_date(charttime_parsed).alias("measurement_date"),
-        F.hour(charttime_parsed).cast("int").alias("measurement_hour"),
-        rules.quality_risk_label(quality).alias("patient_risk_level"),
-    )
+    return lineage_stamp(valid_measurements(events).select(*raw_columns), data_type, run_ts).withColumns({
+        "data_quality_score": quality,
+        "charttime_parsed": charttime_parsed,
+        "storetime_parsed": parse_event_time(F.col("storetime")),
+        "value_category": rules.value_category(F.col("valuenum")),
+        "measurement_date": F.to_date(charttime_parsed),
+        "measurement_hour": F.hour(charttime_parsed).cast("int"),
+        "patient_risk_level": rules.quality_risk_label(quality),
+    })
 
 
 def bronze_chartevents(chartevents: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow import sqltext
@@ -250,8 +250,12 @@ PRESETS = {
 def dashboard_slice(scores: DataFrame, preset: str | None = "High Risk Focus",
                     categories: tuple[str, ...] | None = None,
                     score_range: tuple[float, float] = (0.0, 50.0),
-                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """AND of the category multi-select, the score range and a preset's period, if any."""
+                    as_of: dt.date = DEFAULT_AS_OF, patients: DataFrame | None = None,
+                    severities: tuple[str, ...] | None = None) -> DataFrame:
+    """AND of the category and ICU severity multi-selects, the score range and a preset's period, if any.
+
+    Chosen severities need the `patients` table. Patients without a severity pass only if none is chosen.
+    """
     spec = PRESETS.get(preset, {}) if preset else {}
     cats = categories if categories is not None else spec.get("categories")
     df = scores
@@ -260,14 +264,14 @@ def dashboard_slice(scores: DataFrame, preset: str | None = "High Risk Focus",
     df = df.filter(F.col("meld_score").between(score_range[0], score_range[1]))
     if "period" in spec:
         df = relative_date_slice(df, spec["period"], as_of)
+    if severities is not None:
+        df = model_filter_propagation(df, patients, F.col("icu_severity").isin(*severities))
     return df
 
 
-def model_filter_propagation(scores: DataFrame, patients: DataFrame,
-                             icu_severity: str = "Severe") -> DataFrame:
-    """Score rows of subjects whose patients row passes the filter, each at most once."""
-    keys = patients.filter(F.col("icu_severity") == icu_severity).select("subject_id")
-    return scores.join(keys, "subject_id", "left_semi")
+def model_filter_propagation(table: DataFrame, related: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a model table whose subject has a row in a related one that passes the condition, each at most once."""
+    return table.join(related.where(condition).select("subject_id"), "subject_id", "left_semi")
 
 
 def meld_alerts(scores: DataFrame, assessment: DataFrame, min_score: float = 25.0,
@@ -448,7 +452,10 @@ ORDER BY meld_score DESC, subject_id LIMIT 10""", "meld_history")
 
 def score_risk_points(gold_meld: DataFrame) -> DataFrame:
     """The notebook dashboard's second point set: MELD score against its pipeline risk score."""
-    return gold_meld.select("patient_id", "meld_score", "risk_score", "risk_category")
+    return gold_meld.select("patient_id", "meld_score", "risk_score")
+
+
+SCORE_RISK_POINTS_SQL = sqltext.statement("SELECT patient_id, meld_score, risk_score FROM gold_meld", "gold_meld")
 
 
 def lab_abnormal_rates(labs: DataFrame) -> DataFrame:

@@ -119,11 +119,15 @@ def latest_meld_inputs(bronze_lab: DataFrame, items: MeldItems = MeldItems()) ->
         "patient_id", "charttime", *SCORED_INPUTS, F.col("sodium.v").alias("sodium"))
 
 
-def gold_meld_scores(latest: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One linear-formula score per patient from their `latest_meld_inputs`, banded Low to High."""
+def gold_meld_scores(latest: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One linear-formula score per patient from their `latest_meld_inputs`, banded Low to High.
+
+    Columns named in `keep` come first, unchanged.
+    """
     score = meld_fn.meld_linear(F.col("bilirubin"), F.col("inr"), F.col("creatinine"))
     category, number = rules.meld_risk_pipeline(score)
     return latest.select(
+        *keep,
         "patient_id",
         score.alias("meld_score"),
         *ALL_INPUTS,

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow import sqltext
 from careflow.config import QualityThresholds
 from careflow.functions.times import parse_event_time
+from careflow.operators.bronze import is_valid_measurement
+
+EVENT_COLUMNS = ("patient_id", "itemid", "item_name", "value", "valuenum", "charttime", "storetime")
 
 
 def bronze_quality_report(bronze_chart: DataFrame, bronze_lab: DataFrame) -> DataFrame:
@@ -47,41 +52,68 @@ def gold_quality_report(gold_meld: DataFrame, stratification: DataFrame,
                 F.concat_ws(",", F.col("age_group"), F.col("care_complexity")))))
 
 
-def layer_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns and distinct patient ids (a null counting as one) of each table."""
-    parts = []
+def layer_profile(tables: dict[str, DataFrame], same_rows: dict[str, str] | None = None) -> DataFrame:
+    """Rows, columns and distinct patient ids (a null counting as one) of each table.
+
+    `same_rows` names tables that only add columns to the rows of another one; both are counted in one go.
+    """
+    same_rows, parts = same_rows or {}, []
     for name, df in tables.items():
+        if name in same_rows:
+            continue
         if "patient_id" in df.columns:
             pid = F.col("patient_id")
-            patients = (F.count_distinct(pid) + F.max(F.when(pid.isNull(), 1).otherwise(0))).cast("bigint")
+            patients = (F.count_distinct(pid) + F.coalesce(F.max(F.when(pid.isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint")
         else:
             patients = F.lit(None).cast("bigint")
-        parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
-                            F.lit(len(df.columns)).cast("bigint").alias("n_columns"),
-                            patients.alias("n_patients")))
+        named = F.array(*[F.struct(F.lit(n).alias("table_name"), F.lit(len(tables[n].columns)).cast("bigint").alias("n_columns"))
+                          for n in tables if name in (n, same_rows.get(n))])
+        parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"), patients.alias("n_patients"))
+                     .select("*", F.inline(named)).select("table_name", "n_rows", "n_columns", "n_patients"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _mapped_items(item_map: DataFrame) -> DataFrame:
+    return item_map.select("itemid").distinct().withColumn("_mapped", F.lit(True))
+
+
+def _rule_checks() -> tuple[Column, Column, Column]:
+    """Whether a raw event joined to the mapped items is complete, accurate and consistent. An event without a
+    value is not accurate; who counts accuracy leaves those out."""
+    ct, st = parse_event_time(F.col("charttime")), parse_event_time(F.col("storetime"))
+    complete = (F.col("patient_id").isNotNull() & F.col("itemid").isNotNull()
+                & F.col("valuenum").isNotNull() & F.col("charttime").isNotNull())
+    consistent = ct.isNotNull() & st.isNotNull() & (st >= ct) & F.coalesce(F.col("_mapped"), F.lit(False))
+    return complete, is_valid_measurement(F.col("valuenum")), F.coalesce(consistent, F.lit(False))
+
+
+def broken_events(sources: dict[str, DataFrame], item_map: DataFrame) -> DataFrame:
+    """The raw events that break a rule of `quality_gates`, with the names of the rules (broken_rules).
+
+    Each input row is read once and kept as it is, repeated rows too. A value that is not above 0 breaks accuracy,
+    a missing one only completeness.
+    """
+    complete, accurate, consistent = _rule_checks()
+    broken = F.array_compact(F.array(F.when(F.col("valuenum").isNotNull() & ~accurate, "accuracy"),
+                                     F.when(~complete, "completeness"), F.when(~consistent, "consistency")))
+    parts = [raw.join(_mapped_items(item_map), "itemid", "left").select(
+        F.lit(name).alias("source"), *EVENT_COLUMNS, broken.alias("broken_rules")) for name, raw in sources.items()]
+    return reduce(DataFrame.unionByName, parts).where(F.size("broken_rules") > 0)
+
+
 def quality_gates(sources: dict[str, DataFrame], item_map: DataFrame,
                   thresholds: QualityThresholds = QualityThresholds()) -> DataFrame:
     """Completeness, accuracy and consistency of each raw event table against fixed thresholds."""
-    items = item_map.select("itemid").distinct().withColumn("_mapped", F.lit(True))
+    complete, accurate, consistent = _rule_checks()
     parts = []
     for name, raw in sources.items():
-        v = F.col("valuenum")
-        ct, st = parse_event_time(F.col("charttime")), parse_event_time(F.col("storetime"))
-        complete = (F.col("patient_id").isNotNull() & F.col("itemid").isNotNull()
-                    & v.isNotNull() & F.col("charttime").isNotNull())
-        consistent = (ct.isNotNull() & st.isNotNull() & (st >= ct)
-                      & F.coalesce(F.col("_mapped"), F.lit(False)))
-        agg = raw.join(items, "itemid", "left").agg(
+        agg = raw.join(_mapped_items(item_map), "itemid", "left").agg(
             F.try_divide(F.count_if(complete).cast("double"), F.count(F.lit(1)).cast("double"))
             .alias("completeness"),
-            F.try_divide(F.count_if(v.isNotNull() & ~F.isnan(v) & (v > 0)).cast("double"),
-                         F.count(v).cast("double")).alias("accuracy"),
+            F.try_divide(F.count_if(accurate).cast("double"), F.count("valuenum").cast("double")).alias("accuracy"),
             F.try_divide(F.count_if(consistent).cast("double"), F.count(F.lit(1)).cast("double"))
             .alias("consistency"))
         rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("ratio"),
@@ -134,6 +166,18 @@ SELECT '{t}' AS source, rule, ratio, threshold, coalesce(ratio >= threshold, fal
       AND try_strptime(storetime, '%Y-%m-%d %H:%M:%S') >= try_strptime(charttime, '%Y-%m-%d %H:%M:%S')
       AND itemid IN (SELECT itemid FROM itemid_to_variable_map))) / count(*) END FROM {t})
 """
+_BROKEN = """
+SELECT '{t}' AS source, patient_id, itemid, item_name, value, valuenum, charttime, storetime,
+  list_filter([CASE WHEN valuenum IS NOT NULL AND (isnan(valuenum) OR valuenum <= 0) THEN 'accuracy' END,
+    CASE WHEN patient_id IS NULL OR itemid IS NULL OR valuenum IS NULL OR charttime IS NULL THEN 'completeness' END,
+    CASE WHEN regexp_full_match(charttime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           AND regexp_full_match(storetime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           AND try_strptime(storetime, '%Y-%m-%d %H:%M:%S') >= try_strptime(charttime, '%Y-%m-%d %H:%M:%S')
+           AND itemid IN (SELECT itemid FROM itemid_to_variable_map) THEN NULL ELSE 'consistency' END],
+    lambda r: r IS NOT NULL) AS broken_rules
+FROM {t}"""
+QUARANTINE_EVENTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    _BROKEN.format(t=t) for t in ("chartevents", "labevents")) + ") WHERE len(broken_rules) > 0"
 QUALITY_GATES_SQL = _GATE.format(t="chartevents") + " UNION ALL " + _GATE.format(t="labevents")
 
 _PROFILED = (("bronze_chartevent", "bronze_chart", 20), ("bronze_labevent", "bronze_lab", 19),
@@ -145,6 +189,6 @@ _PROFILED = (("bronze_chartevent", "bronze_chart", 20), ("bronze_labevent", "bro
 LAYER_PROFILE_SQL = sqltext.statement("\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, CAST({n} AS BIGINT) AS n_columns, "
     + ("CAST(NULL AS BIGINT)" if cte in ("daily_summary", "summary_statistics")
-       else "CAST(count(DISTINCT patient_id) + max(CASE WHEN patient_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)")
+       else "CAST(count(DISTINCT patient_id) + coalesce(max(CASE WHEN patient_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)")
     + f" AS n_patients FROM {cte}" for name, cte, n in _PROFILED),
     *[cte for _, cte, _ in _PROFILED])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from careflow import sqltext
 from careflow.config import FormulaPolicy
 from careflow.functions.text import (CHART_KINDS, intent_by_keyword, intent_by_regex,
-                                     measure_by_keyword)
+                                     measure_by_keyword, question_key)
 from careflow.operators import cohort as cohort_ops
 
 
@@ -107,19 +107,55 @@ def _bad(found: Column, allowed: tuple[str, ...]) -> Column:
     return F.array_sort(F.array_except(_lower_distinct(found), allow))
 
 
+def _unquoted(formula: Column) -> Column:
+    return F.regexp_replace(formula, r'"[^"]*("|$)', "")
+
+
+def _tables_in(text: Column) -> Column:
+    """Table names in a formula: followed by '[', or standing alone as an argument with a lower-case letter."""
+    bracket_tables = F.regexp_extract_all(text, F.lit(f"({_NAME})\\["), 1)
+    argument_names = F.regexp_extract_all(text, F.lit(f"(?<=[(,])\\s*({_NAME})\\s*(?=[,)])"), 1)
+    return F.concat(bracket_tables, F.filter(argument_names, lambda x: x.rlike("[a-z]")))
+
+
+def failed_questions(log: DataFrame) -> DataFrame:
+    """Questions that failed at least once: how often they were asked and failed, in how many sessions, and the intent.
+
+    However a question was typed, letter case and white space do not tell it apart. Null and blank ones are left out.
+    """
+    failed = ~F.col("success")
+    asked = log.select(question_key(F.col("question")).alias("question_text"), "session_id", "asked_at", "success")
+    return (asked.where("question_text <> ''").groupBy("question_text")
+            .agg(F.count("*").alias("n_asked"), F.count_if(failed).alias("n_failed"),
+                 F.count_distinct(F.when(failed, F.col("session_id"))).alias("n_sessions"),
+                 F.max(F.when(failed, F.col("asked_at"))).alias("last_failed_at"))
+            .where("n_failed > 0").withColumn("intent", intent_by_regex(F.col("question_text"))))
+
+
+def access_violations(log: DataFrame, hidden: DataFrame) -> DataFrame:
+    """Who asked for tables that row security hides from them, how often, and how often they got an answer.
+
+    `hidden` lists (user_name, table_name). A formula that names several hidden tables counts for each of them, and
+    once however often it names one. Questions are counted per user and table before the tables are compared.
+    """
+    named = F.explode(_lower_distinct(_tables_in(_unquoted(F.col("formula")))))
+    asked = log.where("formula IS NOT NULL").select("user_name", named.alias("table_name"), "success", "asked_at")
+    return (asked.groupBy("user_name", "table_name")
+            .agg(F.count("*").alias("n_questions"), F.count_if("success").alias("n_answered"),
+                 F.min("asked_at").alias("first_asked_at"), F.max("asked_at").alias("last_asked_at"))
+            .join(hidden, ["user_name", "table_name"], "left_semi"))
+
+
 def audit_query_log(log: DataFrame, policy: FormulaPolicy = FormulaPolicy()) -> DataFrame:
     """Names in logged formulas outside the allow-lists, call count, and the verdict.
 
     Text in double quotes is ignored.  Functions are names followed by '('; columns the text in
-    '[...]'; tables names followed by '[' or standing alone as an argument with a lower-case letter.
+    '[...]'; tables as `_tables_in` finds them.
     """
-    text = F.regexp_replace(F.col("formula"), r'"[^"]*("|$)', "")
+    text = _unquoted(F.col("formula"))
     functions = F.regexp_extract_all(text, F.lit(f"({_NAME})\\("), 1)
     columns = F.regexp_extract_all(text, F.lit(r"\[([^\]]*)\]"), 1)
-    bracket_tables = F.regexp_extract_all(text, F.lit(f"({_NAME})\\["), 1)
-    argument_names = F.regexp_extract_all(text, F.lit(f"(?<=[(,])\\s*({_NAME})\\s*(?=[,)])"), 1)
-    arg_tables = F.filter(argument_names, lambda x: x.rlike("[a-z]"))
-    tables = F.concat(bracket_tables, arg_tables)
+    tables = _tables_in(text)
     out = log.filter(F.col("formula").isNotNull()).select(
         "question_id",
         _bad(functions, policy.functions).alias("bad_functions"),
@@ -181,6 +217,17 @@ FROM (SELECT question_id, coalesce(lower(question), '') AS q FROM question_log)
 QUESTION_INTENT_REGEX_SQL = sqltext.statement("SELECT question_id, intent FROM question_intents",
                                               "question_intents")
 
+FAILED_QUESTIONS_SQL = """
+SELECT q AS question_text, count(*) AS n_asked, count(*) FILTER (WHERE NOT success) AS n_failed,
+  count(DISTINCT session_id) FILTER (WHERE NOT success) AS n_sessions,
+  max(asked_at) FILTER (WHERE NOT success) AS last_failed_at, any_value(intent) AS intent
+FROM (SELECT *, trim(regexp_replace(lower(question),
+        '[\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+',
+        ' ', 'g')) AS q FROM question_log)
+  JOIN question_intents USING (question_id)
+WHERE q <> '' GROUP BY q HAVING count(*) FILTER (WHERE NOT success) > 0"""
+FAILED_QUESTIONS_SQL = sqltext.statement(FAILED_QUESTIONS_SQL, "question_intents")
+
 QUESTION_MEASURES_SQL = sqltext.statement("""
 WITH routed AS (
   SELECT question_id, CASE

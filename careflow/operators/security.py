@@ -43,14 +43,20 @@ def _grants(users: DataFrame, question_log: DataFrame, c: str, null_is_value: bo
             .select("user_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "value"))
 
 
-def rls_department(users: DataFrame, question_log: DataFrame, patients: DataFrame) -> DataFrame:
-    """One department in ICU or Admin: all patients; one other department: none; else all."""
-    total = patients.agg(F.count(F.lit(1))).scalar()
+def department_visibility(users: DataFrame, question_log: DataFrame) -> DataFrame:
+    """Per known user: number of departments and whether patients are visible (not with a single other department)."""
     g = _grants(users, question_log, "department", null_is_value=True)
     one = F.col("n") == 1
     visible = F.when(one, F.coalesce(F.col("value").isin(*SEE_PATIENTS), F.lit(False))).otherwise(True)
-    return g.select("user_name", F.col("n").alias("n_departments"), visible.alias("visible"),
-                    F.when(visible, total).otherwise(F.lit(0)).cast("bigint").alias("n_visible_patients"))
+    return g.select("user_name", F.col("n").alias("n_departments"), visible.alias("visible"))
+
+
+def rls_department(users: DataFrame, question_log: DataFrame, patients: DataFrame) -> DataFrame:
+    """One department in ICU or Admin: all patients; one other department: none; else all."""
+    total = patients.agg(F.count(F.lit(1))).scalar()
+    v = department_visibility(users, question_log)
+    return v.select("user_name", "n_departments", "visible",
+                    F.when(F.col("visible"), total).otherwise(F.lit(0)).cast("bigint").alias("n_visible_patients"))
 
 
 def role_visibility(users: DataFrame, question_log: DataFrame) -> DataFrame:
@@ -60,6 +66,13 @@ def role_visibility(users: DataFrame, question_log: DataFrame) -> DataFrame:
     return g.select("user_name", F.col("n").alias("n_roles"), visible.alias("visible"))
 
 
+def hidden_tables(users: DataFrame, question_log: DataFrame) -> DataFrame:
+    """(user_name, table_name) of the model tables that a known user sees nothing of."""
+    rules = {"patients": department_visibility(users, question_log), "meld_scores": role_visibility(users, question_log)}
+    parts = [v.where(~F.col("visible")).select("user_name", F.lit(name).alias("table_name")) for name, v in rules.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def rls_role(users: DataFrame, question_log: DataFrame, scores: DataFrame) -> DataFrame:
     total = scores.agg(F.count(F.lit(1))).scalar()
     v = role_visibility(users, question_log)

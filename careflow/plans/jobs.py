@@ -8,17 +8,22 @@ rerun with the same parameters leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas, sqltext
 from careflow.config import RunParams
-from careflow.operators import bronze, gold, meld, model, quality, silver
+from careflow.functions.times import date_literal
+from careflow.operators import backfill, bronze, gold, meld, model, quality, silver
 from careflow.session import ensure_utc
 from careflow.sources.catalog import publish
 from careflow.sources.layers import exists, layer_path, read_layer, row_counts, write_layer
 from careflow.sources.raw import read_table
 from careflow.sources.text import layer_manifest
+from careflow.tables import ClinicalTables
 
 BRONZE_TABLES = ("bronze_chartevent", "bronze_labevent", "bronze_itemid_mapping")
 SILVER_TABLES = ("silver_combined_measurements", "silver_patient_summary", "silver_daily_summary")
@@ -164,13 +169,56 @@ def semantic_model_refresh(spark: SparkSession, source_dir: str, lake: str,
         _check_one_per_subject(spark, m[name], name)
     for name in MODEL_TABLES:
         write_layer(read_layer(spark, m[name]), in_use[name])
-    parts = [read_layer(spark, in_use[n]).agg(
-        F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("subject_id").alias("n_subjects")) for n in MODEL_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _count_subjects(spark, in_use)
+
+
+def _count_subjects(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [read_layer(spark, path).agg(
+        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("subject_id").alias("n_subjects")) for name, path in paths.items()])
+
+
+def model_extract(spark: SparkSession, source_dir: str, lake: str, filters: dict[str, Column | str],
+                  name: str = "extract", params: RunParams = RunParams()) -> DataFrame:
+    """The five model tables for the patients that pass all `filters` (see `ClinicalTables.patient_group`).
+
+    The group is stored first; every table is then derived from its patients' rows alone. The extract `name`
+    replaces the one before and leaves the full model tables as they are.
+    """
+    folder = layer_path(lake, "extracts", name)
+    tables = ClinicalTables(spark, source_dir, params)
+    write_layer(tables.patient_group(filters), f"{folder}/_group")
+    group = tables.for_patients(read_layer(spark, f"{folder}/_group"))
+    outputs = {"patients": group.patients, "meld_scores": group.meld_history, "lab_results": group.lab_results,
+               "clinical_indicators": group.clinical_indicators, "risk_assessment": group.risk_assessment}
+    for table, df in outputs.items():
+        write_layer(df, f"{folder}/{table}")
+    return _count_subjects(spark, {table: f"{folder}/{table}" for table in MODEL_TABLES})
+
+
+def quarantine_events(spark: SparkSession, source_dir: str, lake: str) -> DataFrame:
+    """Set raw events that break a quality rule aside in a table of their own, in place of the one before."""
+    ensure_utc(spark)
+    path = layer_path(lake, "quarantine", "events")
+    sources = {name: read_table(spark, source_dir, name) for name in ("chartevents", "labevents")}
+    write_layer(quality.broken_events(sources, read_table(spark, source_dir, "itemid_to_variable_map")), path)
+    return read_layer(spark, path)
+
+
+def meld_score_backfill(spark: SparkSession, source_dir: str, lake: str, first: dt.date, last: dt.date,
+                        params: RunParams = RunParams()) -> DataFrame:
+    """Score every night from `first` to `last` as its run would have, in a table that keeps all nights.
+
+    Nights that are in the table already are replaced and all others stay. Each night also has one row without a
+    patient, so that a night on which nobody is scored any more is replaced as well.
+    """
+    tables = ClinicalTables(spark, source_dir, params)
+    scores = backfill.scores_by_night(tables.bronze_lab, first, last, params.items)
+    nights = spark.range(1).select(F.explode(F.sequence(date_literal(first), date_literal(last))).alias("run_date"))
+    path = layer_path(lake, "history", "meld_scores_by_night")
+    (scores.unionByName(nights, allowMissingColumns=True).hint("rebalance", "run_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+    return read_layer(spark, path, scores.schema).where("patient_id IS NOT NULL").select(*scores.columns)
 
 
 def published_entries(lake: str) -> list[tuple[str, str, str]]:
@@ -299,6 +347,15 @@ DAILY_REFRESH_SQL = sqltext.statement("\nUNION ALL ".join([
     _count_rows(_BRONZE_SQL_PAIRS, "'bronze' AS layer, "), _count_rows(_SILVER_SQL_PAIRS, "'silver' AS layer, "),
     _count_rows(_GOLD_SQL_PAIRS, "'gold' AS layer, "), _count_rows(_GOLD_SQL_PAIRS, "'export' AS layer, "),
     _count_rows(_MODEL_SQL_PAIRS, "'model' AS layer, ")]), *_ALL_CTES)
+MODEL_EXTRACT_SQL = sqltext.statement("""
+WITH chosen AS (
+  SELECT subject_id FROM patients WHERE icu_severity = 'Severe'
+  INTERSECT SELECT subject_id FROM clinical_indicators WHERE clinical_complexity = 'High'
+  INTERSECT SELECT subject_id FROM risk_assessment WHERE risk_trend = 'Deteriorating')
+""" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT subject_id) AS BIGINT) "
+    f"AS n_subjects FROM {cte} WHERE subject_id IN (SELECT subject_id FROM chosen)"
+    for name, cte in _MODEL_SQL_PAIRS), *_ALL_CTES)
 PUBLISH_TABLES_SQL = sqltext.statement("\nUNION ALL ".join(
     f"SELECT '{ns}' AS namespace, '{table}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {cte}"
     for ns, pairs in (("bronze", _BRONZE_SQL_PAIRS), ("silver", _SILVER_SQL_PAIRS), ("gold", _GOLD_SQL_PAIRS),

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from careflow.config import RunParams
+from careflow.functions.times import subject_id_of
 from careflow.operators import bronze, gold, meld, model, silver
 from careflow.session import ensure_utc
 from careflow.sources.raw import read_table
 
 
+PATIENT_TABLES = ("chartevents", "labevents", "admissions")
+
+
 class ClinicalTables:
     """Raw and derived tables of one source folder under one set of run parameters."""
 
@@ -25,9 +29,32 @@ class ClinicalTables:
         self.spark = spark
         self.source_dir = source_dir
         self.params = params
+        self.subjects: DataFrame | None = None
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        table = read_table(self.spark, self.source_dir, name)
+        if self.subjects is None or name not in PATIENT_TABLES:
+            return table
+        subject = table["subject_id"] if name == "admissions" else subject_id_of(table["patient_id"])
+        return table.join(self.subjects, subject == self.subjects["_subject"], "left_semi")
+
+    def for_patients(self, subjects: DataFrame) -> ClinicalTables:
+        """The same tables for a group of patients (subject_id) alone; rows of others go before any other step."""
+        group = ClinicalTables(self.spark, self.source_dir, self.params)
+        group.subjects = subjects.select(subjects["subject_id"].alias("_subject"))
+        return group
+
+    def patient_group(self, filters: dict[str, Column | str]) -> DataFrame:
+        """subject_id of the patients with a row that passes in each filtered table.
+
+        `filters` maps names of tables with a subject_id to conditions; null and missing rows do not pass. Each table
+        is derived only for patients that passed the ones before, so name cheap tables first.
+        """
+        tables, subjects = self, None
+        for name, condition in filters.items():
+            subjects = getattr(tables, name).where(condition).select("subject_id").distinct()
+            tables = self.for_patients(subjects)
+        return subjects
 
     # Bronze and silver.
     @cached_property

@@ -5,6 +5,49 @@ import pytest
 from careflow import api
 
 SCHEMAS = {
+    "access_violations": (
+        "user_name string, table_name string, n_questions bigint, n_answered bigint, "
+        "first_asked_at timestamp, last_asked_at timestamp"
+    ),
+    "failed_questions": (
+        "question_text string, n_asked bigint, n_failed bigint, n_sessions bigint, "
+        "last_failed_at timestamp, intent string"
+    ),
+    "filtered_dashboard": (
+        "period string, risk_categories string, icu_severities string, score_rows bigint, "
+        "avg_meld_score double, share double, high_risk_rows bigint, critical_risk_rows bigint, "
+        "trend_30_days double, total_patients bigint, avg_icu_length_days double, "
+        "patients_improving bigint, patients_deteriorating bigint, "
+        "high_complexity_patients bigint"
+    ),
+    "icu_census": (
+        "hospital_id bigint, date date, n_admissions bigint, n_discharges bigint, "
+        "n_present bigint, n_scored bigint, avg_meld_score double, n_high_risk bigint"
+    ),
+    "meld_score_backfill": (
+        "run_date date, patient_id string, meld_score double, bilirubin double, inr double, "
+        "creatinine double, sodium double, risk_category string, risk_score int, score_date date"
+    ),
+    "meld_score_drivers": (
+        "subject_id bigint, score_change double, bilirubin_change double, inr_change double, "
+        "creatinine_change double, main_driver string"
+    ),
+    "model_extract": "table_name string, n_rows bigint, n_subjects bigint",
+    "patient_monitoring_board": (
+        "subject_id bigint, hospital_id bigint, admission_date timestamp, meld_score double, "
+        "risk_category string, scored_at timestamp, risk_trend string, "
+        "monitoring_frequency string, last_measurement_date date, high_alerts bigint, "
+        "medium_alerts bigint, low_alerts bigint"
+    ),
+    "patient_risk_timeline": (
+        "subject_id bigint, spell_no bigint, risk_category string, started_at timestamp, "
+        "ended_at timestamp, n_scores bigint, max_meld_score double"
+    ),
+    "quarantine_events": (
+        "source string, patient_id string, itemid bigint, item_name string, value string, "
+        "valuenum double, charttime string, storetime string, broken_rules array<string>"
+    ),
+    "score_risk_points": "patient_id string, meld_score double, risk_score int",
     "admission_calendar": (
         "grouping_level string, admission_year bigint, admission_quarter string, "
         "admission_month int, n_patients bigint"
