@@ -104,7 +104,7 @@ def tier_monitoring_counts(spark, source_dir):
 def patient_overview(spark, source_dir):
     """Score, category, observation group and complexity of each scored patient."""
     t = _t(spark, source_dir)
-    return gold_ops.patient_overview(t.gold_meld, t.stratification, t.profiles)
+    return gold_ops.patient_overview(t.profiles)
 
 
 def preview_rows(spark, source_dir):
@@ -228,7 +228,7 @@ def meld_month_over_month(spark, source_dir):
 def risk_trend_summary(spark, source_dir):
     """Patients and mean score per risk trend."""
     t = _t(spark, source_dir)
-    return measures.risk_trend_summary(t.risk_assessment, t.meld_history)
+    return measures.risk_trend_summary(t.risk_assessment)
 
 
 def avg_icu_length(spark, source_dir):
@@ -281,7 +281,7 @@ def meld_rolling_trend(spark, source_dir):
 def risk_waterfall(spark, source_dir):
     """Sum of scores per risk trend with a running total."""
     t = _t(spark, source_dir)
-    return measures.risk_waterfall(t.meld_history, t.risk_assessment)
+    return measures.risk_waterfall(t.risk_assessment)
 
 
 def score_scatter(spark, source_dir):
@@ -315,8 +315,8 @@ def meld_alerts(spark, source_dir):
 def patient_drill_through(spark, source_dir):
     """Score, stay and assessment detail of each alert point."""
     t = _t(spark, source_dir)
-    keys = measures.meld_alerts(t.meld_history, t.risk_assessment)
-    return measures.patient_drill_through(keys, t.meld_history, t.patients, t.risk_assessment)
+    points = measures.meld_alerts(t.meld_history, t.risk_assessment)
+    return measures.patient_drill_through(points, t.patients, t.risk_assessment)
 
 
 def patient_search(spark, source_dir):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careflow import sqltext
 from careflow.functions import rules
+from careflow.operators.median import exact_median
 
 MARKERS = ("bilirubin", "inr", "creatinine", "sodium")
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -54,17 +55,21 @@ def high_risk_share(cohort: DataFrame) -> DataFrame:
     return agg.withColumn("percentage", _percent(F.col("high_risk_rows"), F.col("total_rows")))
 
 
+def _median_score(cohort: DataFrame) -> Column:
+    return F.lit(exact_median(cohort, "meld_score")).cast("double")
+
+
 def score_range(cohort: DataFrame) -> DataFrame:
     """Minimum, maximum and exact interpolated median of the non-null scores."""
     return cohort.agg(F.min("meld_score").alias("min_score"), F.max("meld_score").alias("max_score"),
-                      F.median("meld_score").alias("median_score"))
+                      _median_score(cohort).alias("median_score"))
 
 
 def score_statistics(cohort: DataFrame) -> DataFrame:
     return cohort.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("meld_score").alias("avg_score"),
-        F.median("meld_score").alias("median_score"),
+        _median_score(cohort).alias("median_score"),
         F.stddev_samp("meld_score").alias("std_score"),
         F.min("meld_score").alias("min_score"),
         F.max("meld_score").alias("max_score"),

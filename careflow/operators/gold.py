@@ -80,12 +80,10 @@ def tier_monitoring_counts(stratification: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_patients")))
 
 
-def patient_overview(gold_meld: DataFrame, stratification: DataFrame,
-                     profiles: DataFrame) -> DataFrame:
-    """One row per patient present in all three tables: score, category, group and complexity."""
-    return (gold_meld.select("patient_id", "meld_score", "risk_category")
-            .join(stratification.select("patient_id"), "patient_id", "left_semi")
-            .join(profiles.select("patient_id", "age_group", "care_complexity"), "patient_id"))
+def patient_overview(profiles: DataFrame) -> DataFrame:
+    """One row per scored patient: score, category, group and complexity."""
+    return profiles.where("meld_score IS NOT NULL").select(
+        "patient_id", "meld_score", "risk_category", "age_group", "care_complexity")
 
 
 def preview_rows(df: DataFrame, order_by: str = "patient_id", n: int = 10) -> DataFrame:

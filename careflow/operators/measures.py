@@ -47,18 +47,18 @@ def risk_category_counts(scores: DataFrame) -> DataFrame:
 def meld_trailing_average(scores: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                           days: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Mean score over the n days ending at the last score date and ending at `as_of`."""
-    d = _score_date()
-    last_date = scores.agg(F.max(d)).scalar()
-    anchors = (("last_date", last_date), ("as_of", date_literal(as_of)))
+    daily = scores.groupBy(_score_date().alias("d")).agg(F.count(F.lit(1)).alias("n"), F.sum("meld_score").alias("s"))
+    daily = daily.withColumn("last", F.max("d").over(Window.partitionBy(F.lit(0))))  # one row a date
     rows = []
-    for name, anchor in anchors:
+    for name, anchor, shown in (("last_date", F.col("last"), F.max("last")),
+                                ("as_of", date_literal(as_of), date_literal(as_of))):
         for n in days:
-            inside = d.between(F.date_sub(anchor, n - 1), anchor)
-            rows.append(F.struct(F.lit(name).alias("anchor"), F.lit(n).alias("days"),
-                                 anchor.alias("anchor_date"),
-                                 F.count_if(inside).alias("n_rows"),
-                                 F.avg(F.when(inside, F.col("meld_score"))).alias("avg_meld_score")))
-    return scores.agg(F.array(*rows).alias("_r")).select(F.inline("_r"))
+            inside = F.col("d").between(F.date_sub(anchor, n - 1), anchor)
+            count = F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0)).cast("bigint")
+            rows.append(F.struct(F.lit(name).alias("anchor"), F.lit(n).alias("days"), shown.alias("anchor_date"),
+                                 count.alias("n_rows"),
+                                 F.try_divide(F.sum(F.when(inside, F.col("s"))), count).alias("avg_meld_score")))
+    return daily.agg(F.array(*rows).alias("_r")).select(F.inline("_r"))
 
 
 def meld_period_averages(scores: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -97,15 +97,18 @@ def _score_sums(scores: DataFrame, *keys: str) -> DataFrame:
                                                     F.sum("meld_score").alias("_s"))
 
 
-def risk_trend_summary(assessment: DataFrame, scores: DataFrame) -> DataFrame:
+def _score_sum() -> Column:
+    """Sum of the score rows behind a patient's risk assessment."""
+    return F.col("avg_meld_score") * F.col("meld_calculations")
+
+
+def risk_trend_summary(assessment: DataFrame) -> DataFrame:
     """Patients per risk trend, improving and deteriorating counts, and the mean score of their rows."""
-    sums = _score_sums(scores)
-    per_patient = assessment.select("subject_id", "risk_trend").join(sums, "subject_id", "left")
-    return per_patient.groupBy("risk_trend").agg(
+    return assessment.groupBy("risk_trend").agg(
         F.count(F.lit(1)).alias("n_patients"),
         F.count_if(F.col("risk_trend") == "Improving").alias("patients_improving"),
         F.count_if(F.col("risk_trend") == "Deteriorating").alias("patients_deteriorating"),
-        F.try_divide(F.sum("_s"), F.sum("_n").cast("double")).alias("avg_meld_score"))
+        F.try_divide(F.sum(_score_sum()), F.sum("meld_calculations").cast("double")).alias("avg_meld_score"))
 
 
 def avg_icu_length(patients: DataFrame) -> DataFrame:
@@ -212,10 +215,9 @@ def meld_rolling_trend(scores: DataFrame) -> DataFrame:
                         trailing(7).alias("avg_7"), trailing(30).alias("avg_30"))
 
 
-def risk_waterfall(scores: DataFrame, assessment: DataFrame) -> DataFrame:
+def risk_waterfall(assessment: DataFrame) -> DataFrame:
     """Sum of scores per risk trend, with a running total in label order."""
-    sums = _score_sums(scores).join(assessment.select("subject_id", "risk_trend"), "subject_id")
-    per_trend = sums.groupBy("risk_trend").agg(F.sum("_s").alias("total"))
+    per_trend = assessment.groupBy("risk_trend").agg(F.sum(_score_sum()).alias("total"))
     w = Window.orderBy("risk_trend").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_trend.select("risk_trend", "total", F.sum("total").over(w).alias("running"))
 
@@ -284,12 +286,9 @@ def meld_alerts(scores: DataFrame, assessment: DataFrame, min_score: float = 25.
             .select("subject_id", "charttime", "meld_score", "risk_category", "days_since_last_calc"))
 
 
-def patient_drill_through(keys: DataFrame, scores: DataFrame, patients: DataFrame,
-                          assessment: DataFrame) -> DataFrame:
-    """Score, stay and assessment detail for chosen (subject_id, charttime) points."""
-    points = keys.select("subject_id", "charttime").distinct()
-    return (points.join(scores.select("subject_id", "charttime", "meld_score", "risk_category"),
-                        ["subject_id", "charttime"], "left")
+def patient_drill_through(points: DataFrame, patients: DataFrame, assessment: DataFrame) -> DataFrame:
+    """Score, stay and assessment detail for chosen score rows."""
+    return (points.select("subject_id", "charttime", "meld_score", "risk_category").distinct()
             .join(patients.select("subject_id", "admission_date", "discharge_date", "icu_severity"),
                   "subject_id", "left")
             .join(assessment.select("subject_id", "meld_calculations", "avg_meld_score", "risk_trend",

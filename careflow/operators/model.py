@@ -64,18 +64,23 @@ def lab_results(bronze_lab: DataFrame, item_map: DataFrame) -> DataFrame:
 
 
 def clinical_indicators(bronze_chart: DataFrame, bronze_lab: DataFrame) -> DataFrame:
-    """Per subject: rows, distinct items, rows per observed day, chart warning rate, complexity."""
+    """Per subject: rows, distinct items, rows per observed day, chart warning rate, complexity.
+
+    Events are counted per item and date first, so distinct values are looked for among few rows.
+    """
     cols = ["patient_id", "itemid", "measurement_date"]
     chart = bronze_chart.select(*cols, F.lit(True).alias("_chart"),
                                 (F.col("warning") == 1).alias("_warn"))
     lab = bronze_lab.select(*cols, F.lit(False).alias("_chart"), F.lit(False).alias("_warn"))
     events = chart.unionByName(lab).withColumn("subject_id", subject_id_of(F.col("patient_id")))
-    agg = events.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("total_measurements"),
+    daily = events.groupBy("subject_id", "itemid", "measurement_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_warn").alias("_warned"), F.count_if("_chart").alias("_chart_rows"))
+    agg = daily.groupBy("subject_id").agg(
+        F.sum("_n").alias("total_measurements"),
         F.count_distinct("itemid").alias("unique_parameters"),
         F.count_distinct("measurement_date").alias("_days"),
-        F.count_if(F.col("_chart") & F.coalesce(F.col("_warn"), F.lit(False))).alias("_warned"),
-        F.count_if(F.col("_chart")).alias("_chart_rows"),
+        F.sum("_warned").alias("_warned"),
+        F.sum("_chart_rows").alias("_chart_rows"),
     )
     return agg.select(
         "subject_id", "total_measurements", "unique_parameters",

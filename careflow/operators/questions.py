@@ -15,6 +15,7 @@ from careflow.config import FormulaPolicy
 from careflow.functions.text import (CHART_KINDS, intent_by_keyword, intent_by_regex,
                                      measure_by_keyword, question_key)
 from careflow.operators import cohort as cohort_ops
+from careflow.operators.median import exact_median
 
 
 def question_intent_regex(log: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def cohort_answers(cohort: DataFrame) -> DataFrame:
     score = F.col("meld_score")
     base = cohort.agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg(score).alias("avg_score"),
-        F.median(score).alias("median_score"), F.stddev_samp(score).alias("std_score"),
+        F.lit(exact_median(cohort, "meld_score")).cast("double").alias("median_score"), F.stddev_samp(score).alias("std_score"),
         F.min(score).alias("min_score"), F.max(score).alias("max_score"),
         F.count_if(score >= 25).alias("high_risk_rows"))
     percentage = F.try_divide(F.col("high_risk_rows").cast("double"),

@@ -17,7 +17,7 @@ from careflow.functions import meld as meld_fn
 from careflow.functions import rules
 from careflow.operators import bronze
 from careflow.streaming.monitoring import event_stream
-from careflow.streaming.sink import latest_versions, run_to_completion, start_stream
+from careflow.streaming.sink import fold_batches, latest_versions, run_to_completion, start_stream
 
 SCORE_COLUMNS = ("patient_id", "bilirubin", "inr", "creatinine", "sodium", "last_charttime",
                  "meld_score", "risk_category")
@@ -64,6 +64,7 @@ def run_meld_scores(spark: SparkSession, source_dir: str, work: str,
     lab = event_stream(spark, source_dir, "labevents*.parquet", schemas.LABEVENTS,
                        max_files_per_trigger)
     run_to_completion(current_meld_scores(lab), f"{work}/sink", f"{work}/checkpoint", "update")
+    fold_batches(spark, f"{work}/sink", ("patient_id",))
     return score_state(spark, work)
 
 

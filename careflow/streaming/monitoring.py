@@ -18,7 +18,7 @@ from careflow import schemas, sqltext
 from careflow.config import DEFAULT_RUN_TS
 from careflow.functions import rules
 from careflow.operators import bronze
-from careflow.streaming.sink import latest_versions, run_to_completion, start_stream
+from careflow.streaming.sink import fold_batches, latest_versions, run_to_completion, start_stream
 
 MONITOR_KEYS = ("data_type", "patient_id", "itemid", "item_name", "window_start")
 MONITOR_COLUMNS = MONITOR_KEYS + ("avg_value", "max_value", "min_value", "measurement_count",
@@ -94,6 +94,7 @@ def run_patient_monitoring(spark: SparkSession, source_dir: str, work: str,
                        max_files_per_trigger)
     stream = patient_monitoring(chart, lab, lateness)
     run_to_completion(stream, f"{work}/sink", f"{work}/checkpoint", "update")
+    fold_batches(spark, f"{work}/sink", MONITOR_KEYS)
     return monitoring_state(spark, work)
 
 

@@ -3,6 +3,9 @@
 Each micro-batch is written to its own `epoch=<id>` folder with overwrite, so a batch replayed
 after a restart replaces its own output instead of adding rows.  The current state of every
 key is the version from the highest epoch, found with a combinable `max_by` aggregate.
+
+Finished batches are folded into snapshots from time to time, so a read touches one snapshot and the
+batches since. Folded batches and earlier snapshots are no longer read; whoever owns the storage may remove them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from careflow.sources.layers import exists, read_layer, write_layer
+
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing each batch to `path/epoch=<id>`, replacing a replay."""
@@ -21,14 +26,47 @@ def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}-snapshots"
+
+
+def _folded_until(spark: SparkSession, path: str) -> int:
+    """The last epoch in a finished snapshot, or -1."""
+    finished = f"{_snapshots(path)}/finished"
+    return read_layer(spark, finished).agg(F.max("epoch")).first()[0] if exists(spark, finished) else -1
+
+
+def _latest(spark: SparkSession, path: str, keys: Sequence[str], until: int | None = None) -> DataFrame:
+    """The latest version of every key with its epoch, from one snapshot and the batches since (up to `until`)."""
+    folded = _folded_until(spark, path)
+    rows = spark.read.parquet(path).where(F.col("epoch") > folded)
+    if until is not None:
+        rows = rows.where(F.col("epoch") <= until)
+    if folded >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{_snapshots(path)}/until={folded}"))
+    values = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, "epoch").alias("_v")).select(*keys, "_v.*")
+
+
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str],
                     columns: Sequence[str]) -> DataFrame:
     """The row of the highest epoch for every key; `columns` fixes the output order."""
-    versions = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "epoch").alias("_v"))
-    return latest.select(*keys, "_v.*").select(*columns)
+    return _latest(spark, path, keys).select(*columns)
+
+
+def fold_batches(spark: SparkSession, path: str, keys: Sequence[str], at_least: int = 16) -> int:
+    """Fold the finished batches into a new snapshot if there are `at_least` so many; the last epoch folded so far.
+
+    The latest batch is left out, as a restart may write it again. A snapshot counts only once it is complete and
+    its number is noted, so after a stop in between readers go on with the one before. Run one fold at a time.
+    """
+    before = _folded_until(spark, path)
+    last = (spark.read.parquet(path).agg(F.max("epoch")).first()[0] or 0) - 1
+    if last - before < at_least:
+        return before
+    write_layer(_latest(spark, path, keys, last), f"{_snapshots(path)}/until={last}")
+    spark.range(1).select(F.lit(last).alias("epoch")).write.mode("append").parquet(f"{_snapshots(path)}/finished")
+    return last
 
 
 STATE_STORES = {
