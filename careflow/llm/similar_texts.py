@@ -23,6 +23,7 @@ from careflow.llm.storage import lookup, stored
 COMMON = 1 << 18  # frequent shingles that the first order puts last; the result does not depend on it
 LEADERS = 32  # texts of a group that its members are held against in each turn
 WORTHWHILE = 4.0  # another turn follows if one finds more links than this times the square root of all texts in groups
+BEFORE = 4  # shingles in front of a shared one that are looked at to see whether two texts met before
 BITMAP = 8  # 64-bit words in a set's bitmap
 _OTHER_ORDER = np.uint64(0x5851F42D4C957F2D)
 
@@ -165,9 +166,31 @@ def _similar(pairs: DataFrame, docs: DataFrame, known: DataFrame, text: str, wid
     return both.where(100 * shared >= percent * (n + m - shared)).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                      percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
+def _prefix_groups(known: DataFrame) -> DataFrame:
+    """Texts by each shingle that their prefix shares with another text: shingle, size, node, n, at, bits, before.
+
+    `at` is the shingle's place in the prefix and `before` holds the few in front of it. Most shingles are shared with
+    nobody, so they are sorted out before anything else about a text joins them.
+    """
+    first = stored(known.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key")), "distinct-texts")
+    texts = known.join(lookup(first.select("row_key")), "row_key", "left_semi").where("node IS NOT NULL")
+    found = texts.select("node", F.posexplode("prefix").alias("at", "shingle"))
+    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"))
+              .where("x <> y").select("shingle", "size"))
+    places = stored(found.join(shared, "shingle"), "shared-shingles")
+    start = F.greatest(F.col("at") - BEFORE, F.lit(0))
+    return places.join(texts.select("node", F.col("n_shingles").alias("n"), "bits", "prefix"), "node").select(
+        "shingle", "size", "node", "n", "at", "bits", F.slice("prefix", start + 1, F.col("at") - start).alias("before"))
+
+
+def similar_documents(docs: DataFrame, **params) -> DataFrame:
+    """`similar_rows` without the row keys."""
+    return similar_rows(docs, **params).drop("row_key")
+
+
+def similar_rows(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5,
+                 percent: int = 80) -> DataFrame:
+    """One row per document: row_key (a hash of id and text), doc_id, n_shingles and component_id.
 
     A document's set holds its distinct shingles of `width` words, lower-cased in A-Z; a shorter text is
     one shingle. Documents link when their sets' intersection is at least `percent` % of their union.
@@ -177,16 +200,13 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     Equal texts are one node. Some texts of each group with a common prefix shingle lead it, in each turn other ones.
     Every text is compared with the leader of its largest group whose bitmap is closest, of those it is not yet
     connected with, as long as that finds links; then all texts that are still apart are compared with each
-    other. So a large group of near copies costs a few comparisons per member.
+    other. So a large group of near copies costs a few comparisons per member. Two texts that share many shingles
+    meet at the first of them: where one just before is shared too, they have met already.
     """
     docs = docs.select(F.xxhash64(doc_id, text).alias("row_key"), F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(text).alias("text"))
     known = stored(_with_prefixes(docs, "text", width, percent, _frequent(docs, "text", width)), "prefixes")
-    found = known.where("node is not null").select(
-        "node", F.col("n_shingles").alias("n"), "bits", F.posexplode("prefix").alias("at", "shingle"))
-    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"))
-              .where("x <> y").select("shingle", "size"))
-    groups = stored(found.join(shared, "shingle"), "prefix-groups")
+    groups = stored(_prefix_groups(known), "prefix-groups")
     largest = stored(groups.groupBy("node").agg(F.max(F.struct("size", "shingle", "n", "bits")).alias("x"))
                      .select("node", "x.shingle", "x.n", "x.bits"), "largest-groups")
     similar = lambda pairs: stored(_similar(pairs, docs, known, "text", width, percent), "links")
@@ -233,18 +253,23 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     members = stored(members.join(mixed, "shingle"), "open-groups")
     pairs = (members.alias("a").join(members.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
              .where("a.node < b.node and a.component <> b.component").where(room("a", "b") & near("a", "b"))
+             .where(~F.arrays_overlap("a.before", "b.before"))
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     linked = components(links.union(similar(stored(pairs, "other-pairs"))))
 
     placed = known.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles",
+        "row_key", "doc_id", "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def keep_one_of_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **params) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
-    gone = (similar_documents(docs, doc_id=doc_id, text=text, **params)
-            .where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(lookup(stored(gone, "similar-rows")), F.col(doc_id) == F.col("_gone"), "left_anti").select(docs.columns)
+    """The documents, with all their columns, that have the smallest id of their group.
+
+    Another text with the same id as one that goes is not touched.
+    """
+    gone = (similar_rows(docs, doc_id=doc_id, text=text, **params)
+            .where("doc_id <> component_id").select("row_key").distinct())
+    gone = lookup(stored(gone, "similar-rows"))
+    return docs.join(gone, F.xxhash64(docs[doc_id], docs[text]) == gone["row_key"], "left_anti")

@@ -52,6 +52,15 @@ def test_groups_match_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, least in got if i == least}
 
 
+def test_same_id_and_clashing_names(spark):
+    text = " ".join(map(str, range(50)))  # made-up texts
+    rows = [(1, text), (2, text + " more"), (2, "quite another text that stays"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS row_key", "2 AS _gone", "3 AS n")
+    kept = similar_texts.keep_one_of_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([rows[0], rows[2], rows[3]], key=lambda r: r[0])
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 2 + [(None, "q r"), (None, None)], "doc_id long, text string")
     got = similar_texts.similar_documents(docs).collect()
