@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from careflow.llm import arrays
 from careflow.llm.graph import components
-from careflow.llm.storage import lookup, stored
+from careflow.llm.storage import lookup, released, stored
 
 COMMON = 1 << 18  # frequent shingles that the first order puts last; the result does not depend on it
 LEADERS = 32  # texts of a group that its members are held against in each turn
@@ -166,21 +166,22 @@ def _similar(pairs: DataFrame, docs: DataFrame, known: DataFrame, text: str, wid
     return both.where(100 * shared >= percent * (n + m - shared)).select("a", "b")
 
 
-def _prefix_groups(known: DataFrame) -> DataFrame:
-    """Texts by each shingle that their prefix shares with another text: shingle, size, node, n, at, bits, before.
+def _distinct_texts(known: DataFrame) -> DataFrame:
+    """One of the rows of each text with words."""
+    first = stored(known.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key")), "distinct-texts")
+    return known.join(lookup(first.select("row_key")), "row_key", "left_semi").where("node IS NOT NULL").withColumnRenamed(
+        "n_shingles", "n")
+
+
+def _shared_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles that a text's prefix shares with another one's: shingle, node, at (its place) and size (texts).
 
-    `at` is the shingle's place in the prefix and `before` holds the few in front of it. Most shingles are shared with
-    nobody, so they are sorted out before anything else about a text joins them.
+    Most shingles are shared with nobody. They are sorted out before anything else about a text joins them.
     """
-    first = stored(known.where("node IS NOT NULL").groupBy("node").agg(F.min("row_key").alias("row_key")), "distinct-texts")
-    texts = known.join(lookup(first.select("row_key")), "row_key", "left_semi").where("node IS NOT NULL")
     found = texts.select("node", F.posexplode("prefix").alias("at", "shingle"))
     shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"))
               .where("x <> y").select("shingle", "size"))
-    places = stored(found.join(shared, "shingle"), "shared-shingles")
-    start = F.greatest(F.col("at") - BEFORE, F.lit(0))
-    return places.join(texts.select("node", F.col("n_shingles").alias("n"), "bits", "prefix"), "node").select(
-        "shingle", "size", "node", "n", "at", "bits", F.slice("prefix", start + 1, F.col("at") - start).alias("before"))
+    return found.join(shared, "shingle")
 
 
 def similar_documents(docs: DataFrame, **params) -> DataFrame:
@@ -206,9 +207,10 @@ def similar_rows(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.xxhash64(doc_id, text).alias("row_key"), F.col(doc_id).cast("long").alias("doc_id"),
                        F.col(text).alias("text"))
     known = stored(_with_prefixes(docs, "text", width, percent, _frequent(docs, "text", width)), "prefixes")
-    groups = stored(_prefix_groups(known), "prefix-groups")
-    largest = stored(groups.groupBy("node").agg(F.max(F.struct("size", "shingle", "n", "bits")).alias("x"))
-                     .select("node", "x.shingle", "x.n", "x.bits"), "largest-groups")
+    texts = _distinct_texts(known)
+    groups = stored(_shared_shingles(texts), "shared-shingles")
+    largest = stored(groups.groupBy("node").agg(F.max(F.struct("size", "shingle")).alias("x"))
+                     .select("node", "x.shingle").join(texts.select("node", "n", "bits"), "node"), "largest-groups")
     similar = lambda pairs: stored(_similar(pairs, docs, known, "text", width, percent), "links")
 
     def differing(a: str, b: str) -> Column:
@@ -250,12 +252,18 @@ def similar_rows(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     members = placed_in(groups, linked)
     mixed = (members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x <> y").select("shingle"))
-    members = stored(members.join(mixed, "shingle"), "open-groups")
+    start = F.greatest(F.col("at") - BEFORE, F.lit(0))
+    members = stored(members.join(mixed, "shingle").join(texts.select("node", "n", "bits", "prefix"), "node").select(
+        "shingle", "node", "component", "n", "at", "bits",
+        F.slice("prefix", start + 1, F.col("at") - start).alias("before")), "open-groups")
+    released(groups, largest)
     pairs = (members.alias("a").join(members.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
              .where("a.node < b.node and a.component <> b.component").where(room("a", "b") & near("a", "b"))
              .where(~F.arrays_overlap("a.before", "b.before"))
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    linked = components(links.union(similar(stored(pairs, "other-pairs"))))
+    pairs = stored(pairs, "other-pairs")
+    released(members)
+    linked = components(links.union(similar(pairs)))
 
     placed = known.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

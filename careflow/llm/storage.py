@@ -30,6 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def released(*tables: DataFrame) -> None:
+    """Free the files of `stored` tables that nothing reads any more, by writing them anew without rows."""
+    for table in tables:
+        folders = {file.rsplit("/", 1)[0] for file in table.inputFiles()}
+        for folder in folders:
+            table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(folder)
+
+
 def lookup(table: DataFrame, items: str | None = None, limit: int = 2_000_000) -> DataFrame:
     """A stored table of a few numbers a row, or a row and item of the array column `items`: broadcast if it has at
     most `limit` of them, else joined as planned."""
