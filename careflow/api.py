@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careflow.config import RunParams
 from careflow.operators import cohort as cohort_ops
 from careflow.operators import gold as gold_ops
-from careflow.operators import board, census, dashboard, measures, quality, questions, security, timeline
+from careflow.operators import board, census, dashboard, flowsheet, measures, quality, questions, security, timeline
 from careflow.operators.prediction import meld_score_prediction as predict_meld_scores
 from careflow.plans import jobs
 from careflow.session import ensure_utc, work_dir
@@ -601,6 +601,12 @@ def meld_score_drivers(spark, source_dir):
     return timeline.meld_score_drivers(_t(spark, source_dir).meld_history)
 
 
+def patient_flowsheet(spark, source_dir):
+    """Every patient's course by date: the latest vital signs and labs, and the MELD score."""
+    t = _t(spark, source_dir)
+    return flowsheet.patient_flowsheet(t.bronze_chart, t.bronze_lab)
+
+
 def patient_monitoring_board(spark, source_dir):
     """Every patient now in the unit with current score, trend, monitoring frequency and the day's alerts."""
     t = _t(spark, source_dir)

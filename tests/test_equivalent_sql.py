@@ -6,8 +6,8 @@ Runs on the smallest scale and on the odd copy (nulls, repeated rows, repeated k
 import pytest
 
 from careflow import api
-from careflow.operators import (backfill, board, bronze, census, cohort, dashboard, gold, measures, meld, model,
-                                quality, questions, security, silver, timeline)
+from careflow.operators import (backfill, board, bronze, census, cohort, dashboard, flowsheet, gold, measures,
+                                meld, model, quality, questions, security, silver, timeline)
 from careflow.plans import jobs
 from careflow.streaming import meld_stream, monitoring
 from tests.frames import diff, duck_connection
@@ -100,6 +100,7 @@ CASES = {
     "stream_alerts": monitoring.STREAM_ALERTS_SQL,
     "filtered_dashboard": dashboard.FILTERED_DASHBOARD_SQL,
     "icu_census": census.ICU_CENSUS_SQL,
+    "patient_flowsheet": flowsheet.PATIENT_FLOWSHEET_SQL,
     "meld_score_backfill": backfill.MELD_SCORE_BACKFILL_SQL,
     "patient_risk_timeline": timeline.PATIENT_RISK_TIMELINE_SQL,
     "meld_score_drivers": timeline.MELD_SCORE_DRIVERS_SQL,

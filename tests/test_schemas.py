@@ -5,6 +5,13 @@ import pytest
 from careflow import api
 
 SCHEMAS = {
+    "patient_flowsheet": (
+        "patient_id string, date date, n_readings bigint, heart_rate double, "
+        "systolic_blood_pressure double, mean_arterial_pressure double, respiratory_rate double, "
+        "spo2 double, temperature double, central_venous_pressure double, bilirubin double, "
+        "inr double, creatinine double, sodium double, hemoglobin double, platelet_count double, "
+        "white_blood_cells double, albumin double, potassium double, meld_score double"
+    ),
     "access_violations": (
         "user_name string, table_name string, n_questions bigint, n_answered bigint, "
         "first_asked_at timestamp, last_asked_at timestamp"
