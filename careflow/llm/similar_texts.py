@@ -176,11 +176,13 @@ def _distinct_texts(known: DataFrame) -> DataFrame:
 def _shared_shingles(texts: DataFrame) -> DataFrame:
     """The shingles that a text's prefix shares with another one's: shingle, node, at (its place) and size (texts).
 
-    Most shingles are shared with nobody. They are sorted out before anything else about a text joins them.
+    Most shingles are shared with nobody. They are sorted out before anything else about a text joins them. Both
+    the groups and their members are read from one shuffle, which holds as long as both use the same columns.
     """
-    found = texts.select("node", F.posexplode("prefix").alias("at", "shingle"))
-    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"))
-              .where("x <> y").select("shingle", "size"))
+    found = texts.select("node", F.posexplode("prefix").alias("at", "shingle")).repartition("shingle")
+    shared = (found.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count("*").alias("size"),
+                                            F.min("at").alias("at"))
+              .where("x <> y AND at >= 0").select("shingle", "size"))
     return found.join(shared, "shingle")
 
 
