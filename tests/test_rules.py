@@ -91,3 +91,7 @@ def test_meld_formulas(spark):
     assert logf[0] == 6.43
     assert math.isclose(logf[1], round(3.78 * math.log(50) + 11.2 * math.log(10) + 9.57 * math.log(10) + 6.43, 6))
     assert logf[2] is None
+
+
+def test_displayed_score_range(spark):
+    assert _apply(spark, [5.9, 6.0, 40.0, 40.1, None], meld_fn.clip_meld_score) == [6.0, 6.0, 40.0, 40.0, None]
