@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.llm.storage import whole_row
+
 FAN_OUT_BITS = 4  # a bucket that does not fit is parted into 2**4 spill files
 
 Record = tuple[int, bytes, int | None, int]  # content hash, content, smallest id, rows
@@ -173,8 +175,7 @@ def keep_first_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """The documents, with all their columns, without later copies. Of rows with the same id and text
     one stays."""
     gone = (exact_duplicates(docs, doc_id=doc_id, text=text, **params).where("not kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
-    own = F.sha2(normalised(text), 256)
-    left = docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_id")) & (own == F.col("_sha")), "left_anti")
-    return (left.withColumns({"_id": F.col(doc_id), "_sha": own}).dropDuplicates(["_id", "_sha"])
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+            .select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_sha")))
+    rows = docs.select(whole_row(docs), F.col(doc_id).alias("id"), F.sha2(normalised(text), 256).alias("sha"))
+    left = rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("sha") == F.col("gone_sha")), "left_anti")
+    return left.dropDuplicates(["id", "sha"]).select("row.*")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.llm.storage import whole_row
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -153,10 +155,9 @@ def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), *, doc_id: st
                     text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: the documents with all their columns, as often as taken, shuffled within shards."""
     taken = (take_documents(docs, mixture, doc_id=doc_id, text=text, source=source).where("copies > 0")
-             .groupBy("row_key").agg(F.first("shards").alias("_shards"))
-             .withColumnRenamed("row_key", "_row"))
-    return (docs.join(taken, _row_key(doc_id, text) == F.col("_row"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), "_row", F.posexplode("_shards").alias("_turn", "_shard"))
-            .repartition(mixture.shards, "_shard")
-            .sortWithinPartitions("_shard", F.xxhash64("_row", "_turn", F.lit(mixture.seed)))
-            .select(docs.columns))
+             .groupBy("row_key").agg(F.first("shards").alias("shards")))
+    return (docs.select(whole_row(docs), _row_key(doc_id, text).alias("row_key")).join(taken, "row_key")
+            .select("row", "row_key", F.posexplode("shards").alias("turn", "shard"))
+            .repartition(mixture.shards, "shard")
+            .sortWithinPartitions("shard", F.xxhash64("row_key", "turn", F.lit(mixture.seed)))
+            .select("row.*"))

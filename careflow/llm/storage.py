@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.session import shared_root
@@ -45,6 +45,11 @@ def lookup(table: DataFrame, items: str | None = None, limit: int = 2_000_000) -
     return F.broadcast(table) if table.agg(size).first()[0] <= limit else table
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one column `row`, so that their names never clash with those that a job adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row")
+
+
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The document table of a source folder."""
     return spark.read.parquet(f"{source_dir}/documents.parquet")

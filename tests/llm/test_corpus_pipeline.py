@@ -1,4 +1,5 @@
 import corpus_pipeline
+from careflow.llm import exact_dedup, mixing
 from careflow.llm.storage import documents
 
 
@@ -16,3 +17,12 @@ def test_each_stage_works_on_what_the_last_kept(spark, odd_dir):
 def test_empty_documents(spark, odd_dir, tmp_path):
     documents(spark, odd_dir).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_extra_columns_may_have_any_name(spark, odd_dir):
+    names = ["_id", "_sha", "_gone", "_row", "_shards", "row", "row_key", "id", "sha", "shards", "turn", "key", "a.b"]
+    docs = documents(spark, odd_dir).limit(60).selectExpr("*", *[f"{i} AS `{n}`" for i, n in enumerate(names)])
+    for stage in (exact_dedup.keep_first_copies, mixing.mixed_documents):
+        got = stage(docs)
+        assert got.columns == docs.columns
+        assert {tuple(r)[-len(names):] for r in got.collect()} == {tuple(range(len(names)))}
