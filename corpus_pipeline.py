@@ -29,8 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of texts."""
-    return bpe.encode(docs, "text").withColumnRenamed("text", "ids")
+    """Token ids in place of texts. An earlier column of that name goes."""
+    return bpe.encode(docs.drop("ids"), "text").withColumnRenamed("text", "ids")
 
 
 STAGES = [("quality rules", keep_good), ("exact copies", drop_copies), ("near copies", drop_near_copies),
