@@ -23,10 +23,10 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix with weighted sources takes."""
+    """How many words of each document a mix with weighted sources takes, and the shards that get them."""
     taken = mixing.take_documents(documents(spark, source_dir))
     return taken.select("doc_id", "size", "source_size", "target",
-                        (F.col("copies") * F.col("size")).alias("taken"))
+                        (F.col("copies") * F.col("size")).alias("taken"), "shards")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

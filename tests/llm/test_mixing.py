@@ -44,6 +44,37 @@ def test_each_source_comes_near_its_target(spark):
     assert sorted(map(str, rows)) == sorted(map(str, again))
 
 
+def test_sizes_are_counts_of_words(spark):
+    texts = ["a b  c", "\t", "", None, "x\u00a0y z", " a\nb\x0bc\x0cd "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'s' as source")
+    got = {r.doc_id: r["size"] for r in mixing.take_documents(docs).collect()}
+    assert got == {0: 3, 1: 0, 2: 0, 3: 0, 4: 2, 5: 4}
+
+
+@pytest.mark.parametrize("long", [3000, 6000, 20000])
+def test_a_long_text_does_not_keep_its_source_from_its_target(spark, long):
+    rows = [(0, "w " * long, "a")] + [(i, "w " * 10, "abc"[i % 3]) for i in range(1, 3000)]
+    rows = mixing.take_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for target in {r.target for r in rows}:
+        assert abs(sum(r.copies * r["size"] for r in rows if r.target == target) - target) <= 10
+
+
+def test_every_shard_gets_its_part_of_each_source(spark):
+    rows = [(i, "w " * (5 + i % 7), "ab"[i % 2]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = defaultdict(int)
+    for r in mixing.take_documents(docs, Mixture(shards=4, block_docs=8)).collect():
+        for shard in r.shards:
+            words[r.target, shard] += r["size"]
+    assert len(words) == 8
+    assert all(abs(n - target / 4) < 0.15 * target / 4 for (target, _), n in words.items())
+
+
+def test_large_mixes_have_more_shards():
+    assert Mixture().parts(1000) == (64, 4096)
+    assert Mixture().parts(15 * 10**12) == (112_500, 1_800_000)
+
+
 def test_mix_holds_the_documents_as_often_as_taken(spark):
     docs = _docs(spark).dropDuplicates(["doc_id", "text"])
     mix = mixing.mixed_documents(docs, Mixture(shards=4))
