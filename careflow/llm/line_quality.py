@@ -77,31 +77,36 @@ def _line_hashes(text: Column, host: Column) -> Column:
 
 
 def boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                max_docs: int = 20) -> DataFrame:
+                max_docs: int = 20, min_share: float = 0.05) -> DataFrame:
     """The documents that hold boilerplate lines of their host: row_key, chars, removed_chars and lines.
 
     Lines are compared in lower case with digits and spacing evened out. A line is boilerplate when more
-    than `max_docs` different documents of the host hold it. Documents are told apart by their rare lines:
+    than `max_docs` different documents of the host hold it, and at least `min_share` of all its different
+    documents; so common sentences stay, however large the host. Documents are told apart by their rare lines:
     those that no more than `max_docs` different sets of lines hold; documents without any, by all
     their lines. So copies count once, even below changing menus. `chars` and `removed_chars` count
     distinct lines; `lines` has the hashes of the boilerplate lines.
     """
     found = F.filter(_line_hashes(F.col(text), F.col(host)), lambda x: x["chars"] > 0)
-    lines = docs.select(_row_key(doc_id, text).alias("row_key"), F.array_distinct(found).alias("lines"))
+    lines = docs.select(_row_key(doc_id, text).alias("row_key"), F.xxhash64(F.col(host)).alias("host"),
+                        F.array_distinct(found).alias("lines"))
     joint = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x["line"]))
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    held = lines.select("row_key", joint(F.col("lines")).alias("content"), chars(F.col("lines")).alias("chars"),
+    hosts = (lines.select("host", joint(F.col("lines")).alias("content")).distinct().groupBy("host")
+             .agg(F.count("*").alias("all_docs")))
+    held = lines.select("row_key", "host", joint(F.col("lines")).alias("content"), chars(F.col("lines")).alias("chars"),
                         F.explode("lines").alias("x"))
 
     def shared(held: DataFrame, content: str) -> DataFrame:
-        """Lines that more than `max_docs` different contents hold."""
-        return (held.select(F.col("x.line").alias("line"), content).distinct().groupBy("line").count()
-                .where(F.col("count") > max_docs).select("line"))
+        """Lines that enough different contents hold."""
+        return (held.select("host", F.col("x.line").alias("line"), content).distinct().groupBy("host", "line").count()
+                .where(F.col("count") > max_docs).join(hosts, "host")
+                .where(F.col("count") >= min_share * F.col("all_docs")).select("line"))
 
     common = (held.join(shared(held, "content"), F.col("x.line") == F.col("line"), "left_semi")
-              .groupBy("row_key", "content", "chars").agg(F.collect_set("x").alias("lines")))
+              .groupBy("row_key", "host", "content", "chars").agg(F.collect_set("x").alias("lines")))
     rare = F.col("content").bitwiseXOR(joint(F.col("lines")))
-    common = common.select("row_key", "chars", F.when(rare != 0, rare).otherwise(F.col("content")).alias("rare"),
+    common = common.select("row_key", "host", "chars", F.when(rare != 0, rare).otherwise(F.col("content")).alias("rare"),
                            F.explode("lines").alias("x"))
     return (common.join(shared(common, "rare"), F.col("x.line") == F.col("line"), "left_semi")
             .groupBy("row_key", "chars").agg(F.sum("x.chars").alias("removed_chars"), F.collect_list("x.line").alias("lines")))
@@ -132,7 +137,7 @@ def quality_verdicts(docs: DataFrame, *, doc_id: str = "doc_id", **params) -> Da
     A document fails its own statistics with fewer than `min_words` (50) words, or with more than
     `max_repeated` (50) percent of its words in repeated three-word windows. It also goes when less than
     `min_left` (0.2) of the characters of its distinct lines is left without `boilerplate` (which takes
-    `max_docs`). Statistics are those of the whole text. Null texts count as empty, so they fail; a null
+    `max_docs` and `min_share`). Statistics are those of the whole text. Null texts count as empty, so they fail; a null
     host is a host of its own; other columns are ignored; an empty table gives an empty result.
     """
     return _judged(docs, doc_id=doc_id, **params).select(

@@ -1,3 +1,10 @@
+import random
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from careflow.llm import line_quality
 
 MENU = "Home News Sport Weather Travel Culture Shop About\nSign in or register to read more stories"
@@ -40,3 +47,42 @@ def test_kept_documents_lose_their_boilerplate_lines_only(spark):
     assert good.columns == docs.columns
     expected = [(i, words(i), "a", i + 1) for i, *_ in full] + [(*row, row[0] + 1) for row in copies]
     assert sorted(map(tuple, good.collect())) == expected
+
+
+def plain_statistics(text):
+    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, counted in a loop."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = Counter(zip(words, words[1:], words[2:]))
+    held = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(held))
+
+
+def test_statistics_match_a_plain_loop(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(["a", "b", "cd", " ", " ", "\n", "\t", "#", "é", "\u00a0", "😀"]) for _ in range(rng.randrange(300)))
+             for _ in range(200)]
+    texts += [None, "", " \n ", "a a a", "a a a a", "x\r\nx\r\nx", "long text " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit(None).cast("string"))
+    rows = line_quality.quality_verdicts(docs).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        expected = plain_statistics(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (expected[0] < 50 or 100 * expected[4] > 50 * expected[0])
+
+
+@pytest.mark.parametrize("size", [400, 4000])
+def test_common_sentences_stay_however_large_the_host(spark, size):
+    # made-up pages: a footer on every tenth page, and one of 50 ordinary sentences on each
+    rows = [(i, f"{words(i % 600, 8)} page {chr(97 + i % 26)}{'x' * (i // 26)}\nOrdinary sentence {'y' * (i % 50)}."
+                + (f"\n{FOOTER}" if i % 10 == 0 else ""), "a") for i in range(size)]
+    found = line_quality.boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == size // 10 and {r.removed_chars for r in found} == {len(FOOTER)}
+
+
+def test_repeated_rows_and_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, words(1), "a")] * 2 + [(None, None, None)], "doc_id long, text string, source string")
+    assert sorted(r.kept for r in line_quality.quality_verdicts(docs).collect()) == [False, True, True]
+    assert line_quality.quality_verdicts(docs.limit(0)).collect() == []
