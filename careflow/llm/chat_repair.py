@@ -106,7 +106,7 @@ def repaired_turns(turns: DataFrame, *, conversation: str = "conv_id", turn: str
 
     The `rendered` pieces of a conversation, in the order of turn and place, are its text. Roles are
     compared in lower case without spaces around; unknown and null ones are relabelled. Null texts are
-    empty. Turns of equal number stand in order of role and text; repeated rows are turns of their own.
+    empty. Turn markers within a text get spaces (`<| im_end |>`), so that no text can pose as a turn. Turns of equal number stand in order of role and text; repeated rows are turns of their own.
     Turns without a conversation id form one conversation; an empty table gives an empty result.
 
     The turns are sorted into `segments` parts of about equal size (by default the session's shuffle
@@ -116,7 +116,8 @@ def repaired_turns(turns: DataFrame, *, conversation: str = "conv_id", turn: str
     spark = turns.sparkSession
     parts = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = turns.select(F.col(conversation).cast("long").alias("conv"), F.col(turn).cast("long").alias("turn"),
-                        F.lower(F.trim(role)).alias("role"), F.col(text).alias("text"))
+                        F.lower(F.trim(role)).alias("role"),
+                        F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("text"))
     order = [F.col("conv").asc_nulls_first(), F.col("turn").asc_nulls_first(), F.col("role"), F.xxhash64("text")]
     rows = stored(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(
         F.spark_partition_id().alias("segment"), F.monotonically_increasing_id().alias("place"), "*"), "turns")
