@@ -60,10 +60,11 @@ def count_grams(docs: DataFrame, target: Column, *, text: str = "text") -> DataF
         def counted(held):
             gram, word, n, chosen = map(np.concatenate, zip(*held))
             found, first, place, docs = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
-            sums = [np.bincount(place, x, len(found)).astype(np.int64) for x in (n, n * chosen)]
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(word[first].view(np.int64)),
-                                               pa.array(docs), *map(pa.array, sums)],
-                                              names=["gram", "word", "docs", "n0", "n1"])
+            n0, n1 = (np.bincount(place, x, len(found)).astype(np.int64) for x in (n, n * chosen))
+            word = word[first].view(np.int64)
+            order = np.lexsort((n1, word))  # rows that differ little from the one before take less room in the shuffle
+            return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (found.view(np.int64), word, n1, docs, n0)],
+                                              names=["gram", "word", "n1", "docs", "n0"])
         held = []
         for chunk in arrays.chunks(batches, "text"):
             rows, gram, word, n, own = _grams(chunk.column(0))
@@ -76,8 +77,8 @@ def count_grams(docs: DataFrame, target: Column, *, text: str = "text") -> DataF
             yield counted(held)
 
     rows = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    return (rows.mapInArrow(run, "gram long, word long, docs long, n0 long, n1 long").groupBy("gram")
-            .agg(F.min("word").alias("word"), *(F.sum(c).alias(c) for c in ("docs", "n0", "n1")))
+    return (rows.mapInArrow(run, "gram long, word long, n1 long, docs long, n0 long").groupBy("gram")
+            .agg(F.min("word").alias("word"), *(F.sum(c).alias(c) for c in ("n1", "docs", "n0")))
             .where("docs > 1 OR gram = word"))
 
 
