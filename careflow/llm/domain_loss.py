@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careflow.llm import arrays
-from careflow.llm.storage import lookup, stored
+from careflow.llm.storage import lookup, released, stored
 
 FREQUENT = 1 << 20  # words and pairs whose counts are broadcast; the result does not depend on it
 FALLBACK = 5.0  # how many sightings of a word the single words' estimate of what follows it weighs
@@ -70,7 +70,7 @@ def count_grams(docs: DataFrame, target: Column, *, text: str = "text") -> DataF
             rows, gram, word, n, own = _grams(chunk.column(0))
             chosen = chunk.column(1).to_numpy(zero_copy_only=False).astype(bool)[rows]
             held.append((gram, word, np.where(gram == word, own, n), chosen))
-            if sum(len(x[0]) for x in held) > 1 << 21:
+            if sum(len(x[0]) for x in held) > 1 << 20:
                 yield counted(held)
                 held = []
         if held:
@@ -127,6 +127,7 @@ def loss_differences(docs: DataFrame, target: Column, *, doc_id: str = "doc_id",
     words = single.where("docs > 1").select("word", F.col("n0").alias("w0"), F.col("n1").alias("w1"))
     grams = stored(counts.where("docs > 1").join(lookup(words), "word").select(
         "gram", (F.col("gram") == F.col("word")).alias("single"), "n0", "n1", "w0", "w1"), "shared-grams")
+    released(counts)
     common, others = _split(grams, frequent)
     known = docs.sparkSession.sparkContext.broadcast(common)
     nowhere = lambda own, chosen: {"w0": own, "w1": chosen * own}  # counts of a word that no other document holds
