@@ -63,18 +63,19 @@ def count_grams(docs: DataFrame, target: Column, *, text: str = "text") -> DataF
             n0, n1 = (np.bincount(place, x, len(found)).astype(np.int64) for x in (n, n * chosen))
             word = word[first].view(np.int64)
             order = np.lexsort((n1, word))  # rows that differ little from the one before take less room in the shuffle
-            return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (found.view(np.int64), word, n1, docs, n0)],
-                                              names=["gram", "word", "n1", "docs", "n0"])
+            table = pa.table({name: x[order] for name, x in (
+                ("gram", found.view(np.int64)), ("word", word), ("n1", n1), ("docs", docs), ("n0", n0))})
+            return table.to_batches(max_chunksize=1 << 16)
         held = []
         for chunk in arrays.chunks(batches, "text"):
             rows, gram, word, n, own = _grams(chunk.column(0))
             chosen = chunk.column(1).to_numpy(zero_copy_only=False).astype(bool)[rows]
             held.append((gram, word, np.where(gram == word, own, n), chosen))
-            if sum(len(x[0]) for x in held) > 1 << 20:
-                yield counted(held)
+            if sum(len(x[0]) for x in held) > 1 << 19:
+                yield from counted(held)
                 held = []
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     rows = docs.select(F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
     return (rows.mapInArrow(run, "gram long, word long, n1 long, docs long, n0 long").groupBy("gram")
