@@ -29,11 +29,11 @@ DEFAULT_LATENESS = "121 days"
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in `folder` whose names match `file_glob`."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream of the Parquet tables in `folder` whose names match `file_glob`: files, or folders of files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def patient_monitoring(chart_stream: DataFrame, lab_stream: DataFrame,

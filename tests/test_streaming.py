@@ -72,6 +72,20 @@ def test_registered_streams_run(spark, small_dir):
     assert api.stream_meld_scores(spark, small_dir).count() == api.gold_meld_scores(spark, small_dir).count()
 
 
+@pytest.fixture(scope="module")
+def folder_source(spark, small_dir, scratch):
+    """A source whose event tables are folders of several files each."""
+    src = f"{scratch}/stream_folders"
+    for t in ("chartevents", "labevents"):
+        spark.read.parquet(f"{small_dir}/{t}.parquet").repartition(3).write.parquet(f"{src}/{t}.parquet")
+    return src
+
+
+def test_alerts_of_tables_stored_as_folders(spark, small_dir, folder_source):
+    expected = _batch_monitoring(spark, small_dir).where("alert_level <> 'Normal'")
+    assert _same(api.stream_alerts(spark, folder_source), expected)
+
+
 def test_many_micro_batches_equal_batch(spark, small_dir, split_source, scratch):
     src, later = split_source
     folder = f"{scratch}/stream_many"
