@@ -86,6 +86,12 @@ def test_alerts_of_tables_stored_as_folders(spark, small_dir, folder_source):
     assert _same(api.stream_alerts(spark, folder_source), expected)
 
 
+def test_scores_of_tables_stored_as_folders(spark, small_dir, folder_source):
+    cols = ["patient_id", "bilirubin", "inr", "creatinine", "meld_score", "risk_category"]
+    assert _same(api.stream_meld_scores(spark, folder_source).select(*cols),
+                 api.gold_meld_scores(spark, small_dir).select(*cols))
+
+
 def test_many_micro_batches_equal_batch(spark, small_dir, split_source, scratch):
     src, later = split_source
     folder = f"{scratch}/stream_many"
