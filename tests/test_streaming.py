@@ -92,6 +92,10 @@ def test_scores_of_tables_stored_as_folders(spark, small_dir, folder_source):
                  api.gold_meld_scores(spark, small_dir).select(*cols))
 
 
+def test_windows_of_tables_stored_as_folders(spark, small_dir, folder_source):
+    assert _same(api.stream_patient_monitoring(spark, folder_source), _batch_monitoring(spark, small_dir))
+
+
 def test_many_micro_batches_equal_batch(spark, small_dir, split_source, scratch):
     src, later = split_source
     folder = f"{scratch}/stream_many"
