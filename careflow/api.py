@@ -20,7 +20,7 @@ from careflow.operators import gold as gold_ops
 from careflow.operators import board, census, dashboard, flowsheet, measures, quality, questions, security, timeline
 from careflow.operators.prediction import meld_score_prediction as predict_meld_scores
 from careflow.plans import jobs
-from careflow.session import ensure_utc, work_dir
+from careflow.session import ensure_settings, work_dir
 from careflow.sources.text import layer_manifest as read_manifest
 from careflow.streaming.meld_stream import run_meld_scores
 from careflow.streaming.monitoring import run_alert_monitoring, run_patient_monitoring
@@ -491,7 +491,7 @@ def recent_questions(spark, source_dir):
 
 # Jobs over the shared folder.
 def _lake(spark, source_dir, job):
-    ensure_utc(spark)
+    ensure_settings(spark)
     return work_dir(spark, source_dir, job)
 
 
@@ -639,14 +639,14 @@ def stream_patient_monitoring(spark, source_dir):
     Each source has one folder for its stream, so a restarted application resumes where the last stopped.
     Run one application at a time over it.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     work = work_dir(spark, source_dir, "stream_patient_monitoring")
     return run_patient_monitoring(spark, source_dir, work)
 
 
 def stream_meld_scores(spark, source_dir):
     """Stream the lab files into current scores; one row per scored patient. Resumes after a restart."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     work = work_dir(spark, source_dir, "stream_meld_scores")
     return run_meld_scores(spark, source_dir, work)
 
@@ -667,6 +667,6 @@ def stream_alerts(spark, source_dir):
 
     Continues the stream of `stream_patient_monitoring` instead of running one of its own.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     work = work_dir(spark, source_dir, "stream_patient_monitoring")
     return run_alert_monitoring(spark, source_dir, work)

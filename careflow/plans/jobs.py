@@ -18,7 +18,7 @@ from careflow import schemas, sqltext
 from careflow.config import RunParams
 from careflow.functions.times import date_literal
 from careflow.operators import backfill, bronze, gold, meld, model, quality, silver
-from careflow.session import ensure_utc
+from careflow.session import ensure_settings
 from careflow.sources.catalog import publish
 from careflow.sources.layers import exists, layer_path, read_layer, row_counts, write_layer
 from careflow.sources.raw import read_table
@@ -42,7 +42,7 @@ def _schema_of(spark: SparkSession, build, *raw_schemas):
 def bronze_etl(spark: SparkSession, source_dir: str, lake: str,
                params: RunParams = RunParams(), fmt: str = "parquet") -> DataFrame:
     """Raw chart, lab and mapping → bronze_chartevent, bronze_labevent, bronze_itemid_mapping."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     chart = read_table(spark, source_dir, "chartevents", fmt)
     lab = read_table(spark, source_dir, "labevents", fmt)
     item_map = read_table(spark, source_dir, "itemid_to_variable_map", fmt)
@@ -71,7 +71,7 @@ def silver_etl(spark: SparkSession, lake: str, params: RunParams = RunParams())
     The combined table is written first and read back, so both summaries read stored hourly rows
     instead of recomputing them from bronze.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     chart, lab = _read_bronze(spark, lake, params)
     chart_hourly, lab_hourly = silver.hourly_rollup(chart), silver.hourly_rollup(lab)
     silver.check_same_columns(chart_hourly, lab_hourly)
@@ -88,7 +88,7 @@ def silver_etl(spark: SparkSession, lake: str, params: RunParams = RunParams())
 
 def gold_etl(spark: SparkSession, lake: str, params: RunParams = RunParams()) -> DataFrame:
     """Silver and bronze labs → the five gold tables, plus the gold quality report."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     _, lab = _read_bronze(spark, lake, params)
     silver_of = {n: read_layer(spark, layer_path(lake, "silver", n)) for n in SILVER_TABLES}
     g = {n: layer_path(lake, "gold", n) for n in GOLD_TABLES}
@@ -128,7 +128,7 @@ def gold_export(spark: SparkSession, lake: str) -> DataFrame:
     The gold tables are already stored, so the single writing task reads stored rows only;
     nothing upstream is recomputed serially.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     export_dir = f"{lake.rstrip('/')}/export"
     for name in GOLD_TABLES:
         df = read_layer(spark, layer_path(lake, "gold", name))
@@ -152,7 +152,7 @@ def semantic_model_refresh(spark: SparkSession, source_dir: str, lake: str,
 
     The new tables are written aside and checked before they replace the ones in use.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     chart, lab = _read_bronze(spark, lake, params)
     item_map = read_layer(spark, layer_path(lake, "bronze", "bronze_itemid_mapping"),
                           schemas.ITEM_MAP)
@@ -198,7 +198,7 @@ def model_extract(spark: SparkSession, source_dir: str, lake: str, filters: dict
 
 def quarantine_events(spark: SparkSession, source_dir: str, lake: str) -> DataFrame:
     """Set raw events that break a quality rule aside in a table of their own, in place of the one before."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     path = layer_path(lake, "quarantine", "events")
     sources = {name: read_table(spark, source_dir, name) for name in ("chartevents", "labevents")}
     write_layer(quality.broken_events(sources, read_table(spark, source_dir, "itemid_to_variable_map")), path)
@@ -256,7 +256,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake: str,
     or a missing output table starts over from there.  Every step overwrites whole tables, so a redone step
     never duplicates rows.  The quality gates of the raw inputs are stored with the run; a failed gate does not stop it.
     """
-    ensure_utc(spark)
+    ensure_settings(spark)
     ledger = f"{lake.rstrip('/')}/_runs/{_run_key(params)}"
     export_dir = f"{lake.rstrip('/')}/export"
     steps = [

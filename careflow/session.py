@@ -17,6 +17,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
+# How much input a task takes at once. Grouping needs many times a task's compressed input as memory, so smaller
+# tasks keep that need level while tables grow. A session's own choice comes first.
+TASK_SIZE_CONF = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 LAKE_ROOT_CONF = "careflow.lake.root"
 
 
@@ -31,10 +38,13 @@ def build_session(master: str = "local[*]", app_name: str = "careflow",
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Event times are zoneless and read as UTC."""
+def ensure_settings(spark: SparkSession) -> None:
+    """Event times are zoneless and read as UTC; the size of tasks is bounded unless the session sets it."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in TASK_SIZE_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from careflow.config import RunParams
 from careflow.functions.times import subject_id_of
 from careflow.operators import bronze, gold, meld, model, silver
-from careflow.session import ensure_utc
+from careflow.session import ensure_settings
 from careflow.sources.raw import read_table
 
 
@@ -25,7 +25,7 @@ class ClinicalTables:
     """Raw and derived tables of one source folder under one set of run parameters."""
 
     def __init__(self, spark: SparkSession, source_dir: str, params: RunParams = RunParams()):
-        ensure_utc(spark)
+        ensure_settings(spark)
         self.spark = spark
         self.source_dir = source_dir
         self.params = params
