@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careflow.llm import arrays
-from careflow.llm.storage import lookup, released, stored
+from careflow.llm.storage import lookup, released, small_batches, stored
 
 FREQUENT = 1 << 20  # words and pairs whose counts are broadcast; the result does not depend on it
 FALLBACK = 5.0  # how many sightings of a word the single words' estimate of what follows it weighs
@@ -122,6 +122,7 @@ def loss_differences(docs: DataFrame, target: Column, *, doc_id: str = "doc_id",
     close ones; copies of a document count as others. Texts without words, null ones too, have
     null losses. A null `target` counts as false; repeated rows are returned as often as they stand.
     """
+    small_batches(docs.sparkSession)
     counts = stored(count_grams(docs, target, text=text), "gram-counts")
     single = counts.where("gram = word")
     totals = single.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n0", "n1"))).first()

@@ -11,6 +11,7 @@ from careflow.session import shared_root
 
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,6 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of at most `rows`, unless the session sets a size: a batch is held several times."""
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, rows)
+
+
 def released(*tables: DataFrame) -> None:
     """Free the files of `stored` tables that nothing reads any more, by writing them anew without rows."""
     for table in tables:
