@@ -24,6 +24,11 @@ TASK_SIZE_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 
+# Into how many parts a shuffle is cut before small ones are joined up to the size above. A task never gets less than
+# one part, so with few parts tasks grow with the tables after all.
+FIRST_PARTS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+FIRST_PARTS = 400
+
 LAKE_ROOT_CONF = "careflow.lake.root"
 
 
@@ -45,6 +50,9 @@ def ensure_settings(spark: SparkSession) -> None:
     for key, value in TASK_SIZE_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(FIRST_PARTS_CONF, None) in (None, str(FIRST_PARTS)):
+        parts = max(FIRST_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spark.conf.set(FIRST_PARTS_CONF, str(parts))
 
 
 def shared_root(spark: SparkSession) -> str:
