@@ -30,7 +30,8 @@ def source(spark, scratch):
     return folder
 
 
-@pytest.mark.parametrize("name", ["patient_summary", "risk_stratification", "gold_quality_report", "patient_overview", "clinical_indicators"])
+@pytest.mark.parametrize("name", ["patient_summary", "risk_stratification", "gold_quality_report", "patient_overview",
+                                  "clinical_indicators", "semantic_model_refresh"])
 def test_tasks_outnumber_the_parts_of_the_session(spark, source, name):
     session, context = spark.newSession(), spark.sparkContext
     for key, value in {"spark.sql.shuffle.partitions": PARTS,
