@@ -170,6 +170,35 @@ def test_export_keeps_text_exact(spark, lake):
     assert names(back) == names(stored)
 
 
+def test_export_fills_one_file_from_many_tasks(spark, scratch):
+    session, context = spark.newSession(), spark.sparkContext
+    lake, rows = f"{scratch}/shared export", session.range(4000).selectExpr(
+        "id", "if(id % 7 = 0, null, 'a \"b\", ' || id) AS text", "timestamp'2025-01-02 03:04:05' AS etl_timestamp")
+    empty, *filled = jobs.GOLD_TABLES
+    rows.where("id < 0").write.parquet(layer_path(lake, "gold", empty))
+    for name in filled:
+        rows.repartition(8).write.parquet(layer_path(lake, "gold", name))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set("spark.sql.files.openCostInBytes", "4k")
+    context.setJobGroup("export", "export")
+    try:
+        for _ in range(2):
+            jobs.gold_export(session, lake)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("export") for i in tracker.getJobInfo(job).stageIds]
+    assert sum(stage.numTasks >= 8 for stage in stages if stage) >= 2 * len(filled)
+    for name in jobs.GOLD_TABLES:
+        path = f"{lake}/export/{name}"
+        session.read.parquet(layer_path(lake, "gold", name)).coalesce(1).write.mode("overwrite").options(
+            **jobs.CSV_OPTIONS).csv(f"{lake}/by_one_task")
+        [(got, n_files), (expected, _)] = [
+            (sorted(r.value for r in session.read.text(p).collect()), len(session.read.text(p).inputFiles()))
+            for p in (path, f"{lake}/by_one_task")]
+        assert n_files == 1 and got == expected and len(got) == (1 if name == empty else 4001)
+
+
 def test_daily_refresh_redoes_a_step_whose_output_is_gone(spark, small_dir, scratch):
     lake = f"{scratch}/redo"
     first = {(r.layer, r.table_name): r.n_rows for r in jobs.daily_refresh(spark, small_dir, lake).collect()}
